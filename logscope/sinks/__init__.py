@@ -5,8 +5,9 @@ from logscope.sinks.writers import (
     overwrite,
     read_upserted,
     reset,
+    reset_upserted,
     show_sorted,
     upsert,
 )
 
-__all__ = ["mongodb_upsert_options", "overwrite", "read_upserted", "reset", "show_sorted", "upsert"]
+__all__ = ["mongodb_upsert_options", "overwrite", "read_upserted", "reset", "reset_upserted", "show_sorted", "upsert"]

@@ -71,7 +71,8 @@ def upsert(
         staged.write.mode("append").partitionBy(partition_col).parquet(path)
         return
     touched = staged.select(partition_col).distinct()
-    stored = spark.read.parquet(path).join(F.broadcast(touched), partition_col, "left_semi")
+    stored = spark.read.schema(staged.schema).parquet(path)
+    stored = stored.join(F.broadcast(touched), partition_col, "left_semi")
     kept = stored.join(staged.select(*keys), list(keys), "left_anti")
     # Materialise the merged days before they are overwritten: the rewrite
     # must not read the files it replaces.
@@ -84,9 +85,24 @@ def upsert(
     )
 
 
-def read_upserted(spark: SparkSession, path: str, partition_col: str = "window_day") -> DataFrame:
-    """An upserted Parquet table without its partition column."""
-    return spark.read.parquet(path).drop(partition_col)
+def reset_upserted(
+    spark: SparkSession, schema: StructType, path: str | None, fmt: str = "parquet",
+    options: dict | None = None, partition_col: str = "window_day",
+) -> None:
+    """Empties an upserted table (every partition), keeping its layout."""
+    if fmt != "parquet":
+        reset(spark, schema, path, fmt, options)
+        return
+    empty = spark.createDataFrame([], schema).withColumn(partition_col, F.lit(None).cast("string"))
+    empty.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+
+
+def read_upserted(
+    spark: SparkSession, path: str, schema: StructType, partition_col: str = "window_day"
+) -> DataFrame:
+    """An upserted Parquet table, without its partition column."""
+    full = StructType(list(schema.fields)).add(partition_col, "string")
+    return spark.read.schema(full).parquet(path).drop(partition_col)
 
 
 def show_sorted(df: DataFrame, *order, n: int = 20) -> None:
