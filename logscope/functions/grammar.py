@@ -58,16 +58,32 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def packed_fields(value: Column | str) -> Column:
+    """The nine strict groups joined by line feeds, or the line unchanged when it does not match.
+
+    The line is matched once: ``regexp_replace`` rewrites a valid line into
+    its groups and leaves any other line as it is. A valid line never
+    contains a line feed and its packed form always does, so the two differ
+    exactly when the line matched. See ``unpack_fields``.
+    """
+    return F.regexp_replace(_col(value), STRICT_CLF, _PACKED)
+
+
+def unpack_fields(packed: Column | str, value: Column | str) -> Column:
+    """Array of the nine strict groups, or NULL when the line did not match."""
+    p = _col(packed)
+    return F.when(p != _col(value), F.split(p, _SEP))
+
+
 def strict_parts(value: Column | str) -> Column:
     """Array of the nine strict groups, or NULL when the line is not valid.
 
-    The line is matched once: ``regexp_replace`` rewrites a valid line into its
-    groups joined by line feeds and leaves any other line untouched, so a
-    changed string means a match. This replaces one regex pass per field.
+    A single expression for ad-hoc use. In a pipeline prefer computing
+    ``packed_fields`` in one projection and ``unpack_fields`` in the next:
+    Spark then keeps the packed string as a column and runs the regex once,
+    where this form may run it twice.
     """
-    v = _col(value)
-    packed = F.regexp_replace(v, STRICT_CLF, _PACKED)
-    return F.when(packed != v, F.split(packed, _SEP))
+    return unpack_fields(packed_fields(value), value)
 
 
 def is_strict_valid(value: Column | str) -> Column:

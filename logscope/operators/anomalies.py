@@ -27,12 +27,15 @@ def _per_minute(lines: DataFrame, codes, value: str) -> DataFrame:
     """One row per (minute, code): ``minute, code, count, requests`` (all lines with a time)."""
     events = lines.select(
         lenient_event_time(F.col(value)).alias("event_time"), lenient_code(F.col(value)).alias("code")
-    ).where(F.col("event_time").isNotNull())
+    )
+    timed = F.col("event_time").isNotNull()
     minute = floor_to_seconds("event_time", 60).alias("minute")
+    # Lines without a time fall in the NULL minute, which counts nothing and
+    # is dropped after the aggregate rather than filtered before it.
     per_minute = events.groupBy(minute).agg(
-        F.count(F.lit(1)).alias("requests"),
-        *[F.count_if(F.col("code") == F.lit(c)).alias(f"n_{c}") for c in codes],
-    )
+        F.count_if(timed).alias("requests"),
+        *[F.count_if(timed & (F.col("code") == F.lit(c))).alias(f"n_{c}") for c in codes],
+    ).where(F.col("requests") > 0)
     stacked = F.explode(
         F.array(*[F.struct(F.lit(c).alias("code"), F.col(f"n_{c}").alias("count")) for c in codes])
     ).alias("e")

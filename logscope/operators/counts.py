@@ -38,20 +38,22 @@ def count_valid_by(
     mapping from output name to an expression over the parsed fields, e.g.
     ``{"day": utc_date("event_time")}``. With ``drop_null_keys`` valid lines
     whose key is NULL are left out too.
+
+    Every line is grouped; the aggregate counts only the lines that qualify
+    and groups left at zero (rejected lines) are dropped afterwards. A filter
+    on the aggregate's result stays there, while a filter on the keys would
+    be pushed down to the scan and parse each line a second time.
     """
     if not isinstance(keys, Mapping):
         keys = {k: F.col(k) for k in keys}
     parsed = with_strict_fields(lines.select(value), value)
-    keyed = parsed.select(
-        *[expr.alias(k) for k, expr in keys.items()],
-        F.col("code").isNotNull().alias(_VALID),
-    )
-    counts = keyed.groupBy(_VALID, *keys).agg(F.count(F.lit(1)).alias(name))
-    kept = counts.where(F.col(_VALID))
+    keyed = parsed.select(*[expr.alias(k) for k, expr in keys.items()], F.col("code").isNotNull().alias(_VALID))
+    counted = F.col(_VALID)
     if drop_null_keys:
         for k in keys:
-            kept = kept.where(F.col(k).isNotNull())
-    return kept.select(*keys, name)
+            counted = counted & F.col(k).isNotNull()
+    counts = keyed.groupBy(*keys).agg(F.count_if(counted).alias(name))
+    return counts.where(F.col(name) > 0)
 
 
 def top_k(counts: DataFrame, key: str, k: int = 10, count_col: str = "count") -> DataFrame:

@@ -29,8 +29,12 @@ def approx_top_values(
     cut-off are settled by the same key order as an exact report.
     """
     wanted = 2 * k
-    sketch = df.where(F.col(key).isNotNull()).agg(
-        F.expr(f"approx_top_k(`{key}`, {wanted}, {int(max_items_tracked)})").alias("top")
+    # NULL keys are skipped inside the aggregate (a FILTER clause), not by a
+    # filter that Spark would push down and evaluate separately.
+    sketch = df.agg(
+        F.expr(
+            f"approx_top_k(`{key}`, {wanted}, {int(max_items_tracked)}) FILTER (WHERE `{key}` IS NOT NULL)"
+        ).alias("top")
     )
     items = sketch.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias(key), F.col("t.count").cast("long").alias("count")

@@ -3,11 +3,23 @@
 All of them are narrow transformations (no shuffle) made of Spark
 expressions, so they work on batch and streaming DataFrames alike and fuse
 into the scan's whole-stage code.
+
+Regex matching dominates the cost of every job, so each line is matched as
+few times as possible. Two optimizer habits work against that and are
+countered here:
+
+- Spark does not share a subexpression between a CASE condition and its
+  branch, so the packed strict groups are computed in a projection of their
+  own and unpacked in the next one.
+- Catalyst pushes a filter below the projection that computes the filter's
+  column and inlines the expression there, so a regex used by both a filter
+  and the output would run twice. ``computed_once`` produces such columns
+  through a one-row generator, which a filter on them cannot be pushed below.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions.grammar import (
@@ -16,32 +28,38 @@ from logscope.functions.grammar import (
     is_strict_valid,
     lenient_code,
     lenient_event_time,
+    packed_fields,
     second_of_day as second_of_day_expr,
     strict_code,
-    strict_parts,
     strict_size,
+    unpack_fields,
 )
 
 PARSED_COLUMNS = (
     "ip", "logname", "user", "timestamp", "method", "url", "protocol", "code", "size", "event_time",
 )
 ERROR_CODES = ("404", "500")
+PARTS = "__clf_parts"
 
 
-def with_strict_fields(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Adds the strict fields to every line; they are NULL on lines that do not match.
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` plus ``columns``, each evaluated once per row even if later filtered on.
 
-    Columns added: ``ip, logname, user, timestamp`` (time text with its
-    brackets, as in the line), ``method, url, protocol``, ``code int``,
-    ``size bigint`` (NULL for ``-``) and ``event_time timestamp``. ``code`` is
-    never NULL on a valid line, so ``code IS NULL`` marks a rejected one and an
-    aggregate can drop that group after counting instead of filtering first.
+    The columns come out of ``inline`` over a one-element array, which yields
+    exactly one row per input row and stays inside whole-stage code.
     """
-    parts = "__clf_parts"
-    with_parts = lines.withColumn(parts, strict_parts(F.col(value)))
-    p = F.col(parts)
-    return with_parts.select(
-        *[c for c in lines.columns],
+    named = [expr.alias(name) for name, expr in columns.items()]
+    return df.select("*", F.inline(F.array(F.struct(*named))))
+
+
+def with_parts(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Adds ``__clf_parts``: the nine strict groups, or NULL when the line is not valid."""
+    packed = lines.withColumn("__clf_packed", packed_fields(F.col(value)))
+    return packed.withColumn(PARTS, unpack_fields("__clf_packed", value)).drop("__clf_packed")
+
+
+def _fields(p: Column) -> list[Column]:
+    return [
         p[0].alias("ip"),
         p[1].alias("logname"),
         p[2].alias("user"),
@@ -52,7 +70,20 @@ def with_strict_fields(lines: DataFrame, value: str = "value") -> DataFrame:
         strict_code(p).alias("code"),
         strict_size(p).alias("size"),
         clf_event_time(p[3]).alias("event_time"),
-    )
+    ]
+
+
+def with_strict_fields(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Adds the strict fields to every line; they are NULL on lines that do not match.
+
+    Columns added: ``ip, logname, user, timestamp`` (time text with its
+    brackets, as in the line), ``method, url, protocol``, ``code int``,
+    ``size bigint`` (NULL for ``-``) and ``event_time timestamp``. ``code`` is
+    never NULL on a valid line, so ``code IS NULL`` marks a rejected one; an
+    aggregate can count only valid lines (``count_if``) instead of filtering.
+    """
+    parts = with_parts(lines, value)
+    return parts.select(*lines.columns, *_fields(F.col(PARTS)))
 
 
 def parse_clf(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -61,8 +92,10 @@ def parse_clf(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()
     One row per valid line (repeated lines stay repeated); invalid lines are
     dropped. ``keep`` names input columns to carry along, e.g. ``file_name``.
     """
-    parsed = with_strict_fields(lines.select(*keep, value), value)
-    return parsed.where(F.col("code").isNotNull()).select(*keep, *PARSED_COLUMNS)
+    packed = computed_once(lines.select(*keep, value), __clf_packed=packed_fields(F.col(value)))
+    matched = packed.where(F.col("__clf_packed") != F.col(value))
+    parts = matched.select(*keep, F.split("__clf_packed", "\n").alias(PARTS))
+    return parts.select(*keep, *_fields(F.col(PARTS)))
 
 
 def valid_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -99,10 +132,10 @@ def error_events(
 ) -> DataFrame:
     """Lenient status events whose code is one of ``codes`` (404 and 500 by default).
 
-    The code filter is applied before the time is parsed, so only error lines
-    pay for timestamp parsing.
+    The code is extracted once per line and filtered on; only the lines that
+    pass pay for reading the time.
     """
-    coded = lines.select(*keep, value, lenient_code(F.col(value)).alias("code"))
+    coded = computed_once(lines.select(*keep, value), code=lenient_code(F.col(value)))
     errors = coded.where(F.col("code").isin(*codes))
     return errors.select(*keep, lenient_event_time(F.col(value)).alias("event_time"), "code")
 
@@ -114,13 +147,12 @@ def grammar_mismatches(lines: DataFrame, value: str = "value", keep: tuple[str,
     ``lenient_code`` the lenient code (``""`` without a match); NULL and ``""``
     count as the same answer.
     """
-    parsed = lines.select(
-        *keep,
-        strict_parts(F.col(value))[7].alias("strict_code"),
-        lenient_code(F.col(value)).alias("lenient_code"),
+    parts = with_parts(lines.select(*keep, value), value)
+    codes = computed_once(
+        parts, strict_code=F.col(PARTS)[7], lenient_code=lenient_code(F.col(value))
     )
     same = F.coalesce(F.col("strict_code"), F.lit("")) == F.col("lenient_code")
-    return parsed.where(~same)
+    return codes.where(~same).select(*keep, "strict_code", "lenient_code")
 
 
 def second_of_day(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:

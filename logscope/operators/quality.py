@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logscope.functions.grammar import clf_event_time, strict_parts
+from logscope.functions.grammar import clf_event_time
+from logscope.operators.parse import PARTS, with_parts
 
 
 def parse_quality_by_file(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -14,7 +15,7 @@ def parse_quality_by_file(lines: DataFrame, value: str = "value") -> DataFrame:
     ``no_size`` counts valid lines whose size is ``-``; ``bad_time`` valid
     lines whose time cannot be read. One parse per line, one aggregate.
     """
-    parts = lines.select("file_name", strict_parts(F.col(value)).alias("p"))
+    parts = with_parts(lines.select("file_name", value), value).withColumnRenamed(PARTS, "p")
     valid = F.col("p").isNotNull()
     return parts.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
