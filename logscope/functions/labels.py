@@ -8,6 +8,9 @@ instance ``status_labels``) can replace it, see ``operators.reports``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+from logscope.functions.literals import literal_rows
 
 # Built-in French labels of the five common status codes, by code.
 DEFAULT_LABELS = {
@@ -21,9 +24,9 @@ DEFAULT_LABELS = {
 # Label of every code that has no (non-null) label.
 OTHER_CODE = "Autre code"
 
-LABEL_SCHEMA = "code int, description string"
+LABEL_SCHEMA = StructType([StructField("code", IntegerType()), StructField("description", StringType())])
 
 
 def default_labels(spark: SparkSession) -> DataFrame:
     """The built-in labels as a five-row DataFrame ``(code int, description string)``."""
-    return spark.createDataFrame(sorted(DEFAULT_LABELS.items()), LABEL_SCHEMA)
+    return literal_rows(spark, sorted(DEFAULT_LABELS.items()), LABEL_SCHEMA)

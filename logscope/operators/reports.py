@@ -44,8 +44,8 @@ def add_frequency(counts: DataFrame, count_col: str = "count", name: str = "freq
     The total comes from a window over all rows. That is a single task, which
     is fine here because it runs on the aggregate: one row per status code.
     """
-    total = F.sum(count_col).over(Window.partitionBy())
-    return counts.withColumn(name, share(F.col(count_col), total))
+    with_total = counts.withColumn("__total", F.sum(count_col).over(Window.partitionBy()))
+    return with_total.withColumn(name, share(F.col(count_col), F.col("__total"))).drop("__total")
 
 
 def status_report(counts: DataFrame, labels: DataFrame) -> DataFrame:

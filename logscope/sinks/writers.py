@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logscope.functions.grammar import utc_date
+from logscope.functions.literals import literal_rows
+from logscope.session import checkpoint_root
 
 
 def overwrite(df: DataFrame, path: str | None = None, fmt: str = "parquet", options: dict | None = None) -> None:
@@ -31,7 +32,7 @@ def reset(
     The overwrite is static, so every earlier row goes, whatever partition it
     was in.
     """
-    overwrite(spark.createDataFrame([], schema), path, fmt, options)
+    overwrite(literal_rows(spark, [], schema), path, fmt, options)
 
 
 def mongodb_upsert_options(collection: str, keys: Sequence[str]) -> dict:
@@ -45,18 +46,21 @@ def upsert(
     keys: Sequence[str],
     fmt: str = "parquet",
     options: dict | None = None,
-    partition_col: str = "window_day",
+    partition_col: str = "window_hour",
     partition_of: str = "start_time",
 ) -> None:
     """Inserts ``batch`` rows, replacing stored rows with the same ``keys``.
 
     For a keyed store (``fmt="mongodb"``) this is one append in replace mode.
-    For files the table is partitioned by the UTC day of ``partition_of``:
-    only the days the batch touches are read, their rows with keys in the
-    batch are dropped, the batch is added, and just those days are rewritten
-    (dynamic partition overwrite). Running the same batch twice gives the same
-    table, which makes a replayed micro-batch harmless. It assumes a single
-    writer per table.
+    For files the table is partitioned by the hour of ``partition_of``
+    (hours since the epoch, UTC): only the hours the batch touches are read,
+    their rows with keys in the batch are dropped, the batch is added, and
+    just those hours are rewritten (dynamic partition overwrite). A live
+    stream's batch touches the current hour and, through late rows, at most
+    the few before it, so the work per batch stays bounded however long the
+    stream runs. Running the same batch twice gives the same table, which
+    makes a replayed micro-batch harmless. It assumes a single writer per
+    table.
     """
     if fmt != "parquet":
         opts = dict(options or {})
@@ -66,7 +70,7 @@ def upsert(
         writer.save(path) if path is not None else writer.save()
         return
     spark = batch.sparkSession
-    staged = batch.withColumn(partition_col, utc_date(partition_of).cast("string"))
+    staged = batch.withColumn(partition_col, F.floor(F.unix_seconds(partition_of) / 3600))
     if not _exists(spark, path):
         staged.write.mode("append").partitionBy(partition_col).parquet(path)
         return
@@ -74,8 +78,9 @@ def upsert(
     stored = spark.read.schema(staged.schema).parquet(path)
     stored = stored.join(F.broadcast(touched), partition_col, "left_semi")
     kept = stored.join(staged.select(*keys), list(keys), "left_anti")
-    # Materialise the merged days before they are overwritten: the rewrite
-    # must not read the files it replaces.
+    # Materialise the merged hours in the shared checkpoint folder before they
+    # are overwritten: the rewrite must not read the files it replaces.
+    checkpoint_root(spark)
     merged = kept.unionByName(staged).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
@@ -87,21 +92,21 @@ def upsert(
 
 def reset_upserted(
     spark: SparkSession, schema: StructType, path: str | None, fmt: str = "parquet",
-    options: dict | None = None, partition_col: str = "window_day",
+    options: dict | None = None, partition_col: str = "window_hour",
 ) -> None:
     """Empties an upserted table (every partition), keeping its layout."""
     if fmt != "parquet":
         reset(spark, schema, path, fmt, options)
         return
-    empty = spark.createDataFrame([], schema).withColumn(partition_col, F.lit(None).cast("string"))
+    empty = literal_rows(spark, [], schema).withColumn(partition_col, F.lit(None).cast("long"))
     empty.write.mode("overwrite").partitionBy(partition_col).parquet(path)
 
 
 def read_upserted(
-    spark: SparkSession, path: str, schema: StructType, partition_col: str = "window_day"
+    spark: SparkSession, path: str, schema: StructType, partition_col: str = "window_hour"
 ) -> DataFrame:
     """An upserted Parquet table, without its partition column."""
-    full = StructType(list(schema.fields)).add(partition_col, "string")
+    full = StructType(list(schema.fields)).add(partition_col, "long")
     return spark.read.schema(full).parquet(path).drop(partition_col)
 
 

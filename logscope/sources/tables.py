@@ -24,14 +24,30 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_access_log(spark: SparkSession, path: str) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spreads a scan over the cluster when it yields fewer partitions than cores.
+
+    Parsing is CPU-bound, so a log stored in a few large row groups, or as one
+    unsplittable compressed text file, would otherwise be parsed by a few
+    tasks while the rest of the cluster idles. A large log already has far
+    more partitions than cores and is returned unchanged, without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_access_log(spark: SparkSession, path: str, spread_small: bool = True) -> DataFrame:
     """Stored server log: ``file_name, line_no, value`` (one row per line)."""
-    return spark.read.parquet(path).select("file_name", "line_no", "value")
+    log = spark.read.parquet(path).select("file_name", "line_no", "value")
+    return spread(log) if spread_small else log
 
 
-def read_live_log(spark: SparkSession, path: str) -> DataFrame:
+def read_live_log(spark: SparkSession, path: str, spread_small: bool = True) -> DataFrame:
     """Lines received from the live feed: ``seq, received_at, value``."""
-    return spark.read.parquet(path).select("seq", "received_at", "value")
+    live = spark.read.parquet(path).select("seq", "received_at", "value")
+    return spread(live) if spread_small else live
 
 
 def read_status_labels(spark: SparkSession, path: str) -> DataFrame:
@@ -47,4 +63,4 @@ def read_text_log(spark: SparkSession, path: str) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
-    return spark.read.text(path).select(F.input_file_name().alias("file_name"), "value")
+    return spread(spark.read.text(path).select(F.input_file_name().alias("file_name"), "value"))

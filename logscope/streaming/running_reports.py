@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from logscope.functions.labels import default_labels
+from logscope.functions.literals import literal_rows
 from logscope.operators.counts import top_k
 from logscope.operators.parse import with_strict_fields
 from logscope.operators.reports import status_report
@@ -67,10 +68,10 @@ def replace_with_top(
         spark = batch.sparkSession
         # At most k rows: the previous top k, read before it is replaced.
         previous = spark.read.schema(TOP_SCHEMA).parquet(target).collect() if _exists(spark, target) else []
-        candidates = batch.select("ip", "count").unionByName(spark.createDataFrame(previous, TOP_SCHEMA))
+        candidates = batch.select("ip", "count").unionByName(literal_rows(spark, previous, TOP_SCHEMA))
         latest = candidates.groupBy("ip").agg(F.max("count").alias("count"))
         top = top_k(latest, "ip", k).collect()
-        overwrite(spark.createDataFrame(top, TOP_SCHEMA), target, fmt, options)
+        overwrite(literal_rows(spark, top, TOP_SCHEMA), target, fmt, options)
 
     return write
 
@@ -97,7 +98,7 @@ def start_top_ips(
     """Starts the running top-``k`` client report; the target holds the current top ``k``."""
     spark = lines.sparkSession
     if reset:
-        overwrite(spark.createDataFrame([], TOP_SCHEMA), target)
+        overwrite(literal_rows(spark, [], TOP_SCHEMA), target)
     writer = (
         ip_count_stream(lines).writeStream.outputMode("update")
         .foreachBatch(replace_with_top(target, k))
