@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.operators.parse import ERROR_CODES, error_events
+from logscope.session import checkpoint_root
 
 LATE_COLUMNS = ("seq", "event_time", "code", "window_start", "watermark")
 
@@ -53,6 +54,11 @@ def late_rows(
         F.col("event_time").isNotNull()
     )
     sliced = kept.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id())
+    # Both the in-slice running maximum and the per-slice maxima read these
+    # rows; write them once to the shared checkpoint folder so the feed is
+    # parsed and range-partitioned a single time.
+    checkpoint_root(spark)
+    sliced = sliced.checkpoint(eager=True)
 
     before_in_slice = (
         Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -133,11 +133,13 @@ def error_events(
     """Lenient status events whose code is one of ``codes`` (404 and 500 by default).
 
     The code is extracted once per line and filtered on; only the lines that
-    pass pay for reading the time.
+    pass pay for reading the time. Both come out of one-row generators, so a
+    later filter on ``event_time`` cannot be pushed ahead of the code filter.
     """
     coded = computed_once(lines.select(*keep, value), code=lenient_code(F.col(value)))
     errors = coded.where(F.col("code").isin(*codes))
-    return errors.select(*keep, lenient_event_time(F.col(value)).alias("event_time"), "code")
+    timed = computed_once(errors, event_time=lenient_event_time(F.col(value)))
+    return timed.select(*keep, "event_time", "code")
 
 
 def grammar_mismatches(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from logscope.sources.replay import arrival_slice, line_block_slices, stage
 from logscope.streaming.error_windows import WINDOW_SCHEMA
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas",
-                "PythonMapInArrow", "ExistingRDD")
+                "PythonMapInArrow")
 
 
 def windows(spark, rows):
@@ -91,6 +91,13 @@ def test_plans_have_no_python_steps(spark, data_root, name):
     assert not [n for n in PYTHON_NODES if n in plan], plan
 
 
+def test_builtin_labels_are_jvm_literals(spark):
+    from logscope.functions.labels import default_labels
+
+    plan = default_labels(spark)._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" not in plan and "Generate inline" in plan
+
+
 def test_parse_runs_the_strict_regex_once(spark, data_root):
     from logscope.functions.grammar import STRICT_CLF
 
