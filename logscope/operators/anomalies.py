@@ -47,18 +47,23 @@ def _per_minute(lines: DataFrame, codes, value: str) -> DataFrame:
 
 
 def error_baseline(history: DataFrame, codes=("404", "500"), value: str = "value") -> DataFrame:
-    """Per (code, UTC hour of day): ``baseline_mean`` and ``baseline_std`` of errors per minute."""
-    per_minute = _per_minute(history, codes, value)
-    days = per_minute.select(
-        "hour_of_day", F.floor(F.unix_seconds("minute") / 86400).alias("day")
-    ).groupBy("hour_of_day").agg(F.countDistinct("day").alias("days"))
+    """Per (code, UTC hour of day): ``baseline_mean`` and ``baseline_std`` of errors per minute.
+
+    Every minute with traffic has a row per code (count 0 included), so the
+    days observed in an hour are counted in the same aggregate as the sums.
+    """
+    per_minute = _per_minute(history, codes, value).withColumn(
+        "day", F.floor(F.unix_seconds("minute") / 86400)
+    )
     sums = per_minute.groupBy("code", "hour_of_day").agg(
-        F.sum("count").alias("total"), F.sum(F.col("count") * F.col("count")).alias("total_sq")
+        F.sum("count").alias("total"),
+        F.sum(F.col("count") * F.col("count")).alias("total_sq"),
+        F.countDistinct("day").alias("days"),
     )
     minutes = F.col("days") * F.lit(60)
     mean = F.col("total") / minutes
     variance = F.greatest(F.col("total_sq") / minutes - mean * mean, F.lit(0.0))
-    return sums.join(days, "hour_of_day").select(
+    return sums.select(
         "code", "hour_of_day", mean.alias("baseline_mean"), F.sqrt(variance).alias("baseline_std")
     )
 
