@@ -2,6 +2,7 @@
 
     spark-submit -m logscope http-codes  --log hdfs:///logs/ --text --out hdfs:///results/batch_http_codes
     spark-submit -m logscope top-ips     --log s3a://bucket/access_log.parquet --out ... --k 10
+    spark-submit -m logscope reports     --log hdfs:///logs/ --text --out hdfs:///results/   (both, one parse)
     spark-submit -m logscope error-windows --input hdfs:///landing/ --target ... --checkpoint ...
     spark-submit -m logscope error-windows --socket-host feed --socket-port 9998 --target ... --checkpoint ...
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.operators.counts import count_valid_by, top_k
-from logscope.operators.reports import http_code_report
+from logscope.operators.reports import http_code_report, reports_from_parsed, shared_parse
 from logscope.session import build_session
 from logscope.sinks import overwrite, show_sorted
 from logscope.sources.socket import socket_lines
@@ -57,6 +58,18 @@ def run_top_ips(spark: SparkSession, args) -> DataFrame:
     return top
 
 
+def run_reports(spark: SparkSession, args) -> None:
+    """Status report and top clients from one parse of the log, written to two tables."""
+    labels = read_status_labels(spark, args.labels) if args.labels else None
+    parsed = shared_parse(_read_log(spark, args))
+    try:
+        report, top = reports_from_parsed(parsed, labels, args.k)
+        overwrite(report, f"{args.out.rstrip('/')}/batch_http_codes", args.format, _options(args.option))
+        overwrite(top, f"{args.out.rstrip('/')}/batch_top_ips", args.format, _options(args.option))
+    finally:
+        parsed.unpersist()
+
+
 def run_error_windows(spark: SparkSession, args) -> None:
     """Live 404/500 counts per window, upserted until stopped (or once with ``--once``)."""
     if args.socket_host:
@@ -80,15 +93,15 @@ def parser() -> argparse.ArgumentParser:
         sp.add_argument("--format", default="parquet", help="sink data source (default parquet)")
         sp.add_argument("--option", action="append", help="sink option key=value (repeatable)")
 
-    for name in ("http-codes", "top-ips"):
+    for name in ("http-codes", "top-ips", "reports"):
         sp = sub.add_parser(name)
         sp.add_argument("--log", required=True, help="log location: Parquet table, or text with --text")
         sp.add_argument("--text", action="store_true", help="the log is plain text, one request per line")
         sp.add_argument("--out", help="result location (path sinks)")
         sink_args(sp)
-        if name == "http-codes":
+        if name != "top-ips":
             sp.add_argument("--labels", help="status_labels table to label codes from")
-        else:
+        if name != "http-codes":
             sp.add_argument("--k", type=int, default=10)
 
     sp = sub.add_parser("error-windows")
@@ -113,5 +126,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         run_http_codes(spark, args)
     elif args.job == "top-ips":
         run_top_ips(spark, args)
+    elif args.job == "reports":
+        run_reports(spark, args)
     else:
         run_error_windows(spark, args)
