@@ -207,3 +207,27 @@ def error_spike_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     from logscope.operators.anomalies import error_spikes
 
     return error_spikes(_live(spark, tables_dir), _log(spark, tables_dir))
+
+
+# --- Traffic breakdowns -------------------------------------------------------
+
+
+def error_rate_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid requests, 404/500 errors and error rate per server host and hour."""
+    from logscope.operators.traffic import error_rate_by_host as by_host
+
+    return by_host(_log(spark, tables_dir))
+
+
+def bytes_by_client_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid requests, bytes served and size-less requests per client and day."""
+    from logscope.operators.traffic import bytes_by_client_day as by_client
+
+    return by_client(_log(spark, tables_dir))
+
+
+def error_windows_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """404 and 500 counts over 1-minute windows sliding by 10 seconds in the live feed."""
+    from logscope.operators.traffic import sliding_error_windows
+
+    return sliding_error_windows(_live(spark, tables_dir))
