@@ -8,7 +8,7 @@ the stream processes it before the next one lands. Because every micro-batch
 holds whole slices, batch boundaries follow the feed's order, which is what
 makes watermark-based lateness behave as it would on the live feed.
 
-Slice numbers are the only thing the driver handles: one per micro-batch,
+Slice numbers are the only thing the Spark driver handles: one per micro-batch,
 never a row of data.
 """
 

@@ -1,4 +1,4 @@
-"""Live lines read as a TCP client, as the original streaming job does."""
+"""Live lines read as a TCP client from a newline-delimited feed."""
 
 from __future__ import annotations
 

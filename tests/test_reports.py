@@ -47,7 +47,7 @@ def test_top_k_ties_break_by_key(spark):
 
 
 def test_published_counts_get_labels_and_shares(spark):
-    # The five status counts published for the original full log.
+    # Status counts of a 4,369,067-line log whose shares are known to four places.
     published = [(200, 874321), (403, 874062), (404, 873765), (301, 873596), (500, 873323)]
     df = spark.createDataFrame(published, "code int, count long")
     from logscope.functions.labels import default_labels
