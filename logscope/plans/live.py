@@ -67,20 +67,17 @@ def _live_replay(spark: SparkSession, tables_dir: str, name: str, slice_seconds:
     return _Replay(spark, name, LIVE_LOG_SCHEMA).stage(live, arrival_slice("received_at", slice_seconds))
 
 
-def _state_partitions(spark: SparkSession) -> int:
+def _client_state_partitions(spark: SparkSession) -> int:
+    """State partitions for per-client counters, which grow with the traffic."""
     return spark.sparkContext.defaultParallelism
 
 
 def _windows_over(feed: _Replay, target: str, checkpoint: str, slices: list[int] | None = None,
                   reset_first: bool = True) -> None:
-    spark = feed.spark
     first = [reset_first]
 
     def process(_slice_no: int) -> None:
-        query = start_error_windows(
-            feed.stream(), target, checkpoint, reset=first[0], once=True,
-            state_partitions=_state_partitions(spark),
-        )
+        query = start_error_windows(feed.stream(), target, checkpoint, reset=first[0], once=True)
         query.awaitTermination()
         first[0] = False
 
@@ -128,9 +125,7 @@ def status_counts_stream(spark: SparkSession, tables_dir: str, slice_seconds: in
     target, checkpoint = f"{feed.folder}/stream_http_codes", f"{feed.folder}/checkpoint"
 
     def process(_slice_no: int) -> None:
-        start_status_counts(
-            feed.stream(), target, checkpoint, once=True, state_partitions=_state_partitions(spark)
-        ).awaitTermination()
+        start_status_counts(feed.stream(), target, checkpoint, once=True).awaitTermination()
 
     feed.run(process)
     return spark.read.parquet(target)
@@ -143,7 +138,7 @@ def top_ips_stream(spark: SparkSession, tables_dir: str, slice_seconds: int = LI
 
     def process(_slice_no: int) -> None:
         start_top_ips(
-            feed.stream(), target, checkpoint, once=True, state_partitions=_state_partitions(spark)
+            feed.stream(), target, checkpoint, once=True, state_partitions=_client_state_partitions(spark)
         ).awaitTermination()
 
     feed.run(process)

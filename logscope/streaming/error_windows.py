@@ -24,6 +24,10 @@ from logscope.streaming.checkpoints import checkpoint_location
 from logscope.streaming.runner import start_stream
 
 WINDOW_KEYS = ("start_time", "end_time", "code")
+# The state holds only the windows the watermark keeps open (a few per code),
+# and rows are pre-aggregated per task before they reach it, so a few state
+# partitions serve any input volume.
+WINDOW_STATE_PARTITIONS = 2
 WINDOW_SCHEMA = StructType(
     [
         StructField("start_time", TimestampType()),
@@ -82,7 +86,7 @@ def start_error_windows(
     reset: bool = False,
     once: bool = False,
     show: bool = False,
-    state_partitions: int | None = None,
+    state_partitions: int | None = WINDOW_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Starts the live error count over a streaming frame of log lines.
 

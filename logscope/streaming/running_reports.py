@@ -31,6 +31,8 @@ from logscope.streaming.checkpoints import checkpoint_location
 from logscope.streaming.runner import start_stream
 
 TOP_SCHEMA = StructType([StructField("ip", StringType()), StructField("count", LongType())])
+# One counter per three-digit status code at most.
+STATUS_STATE_PARTITIONS = 2
 
 
 def _valid(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -79,7 +81,7 @@ def replace_with_top(
 def start_status_counts(
     lines: DataFrame, target: str | None, checkpoint_base: str, labels: DataFrame | None = None,
     fmt: str = "parquet", options: dict | None = None, reset: bool = False, once: bool = False,
-    state_partitions: int | None = None,
+    state_partitions: int | None = STATUS_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Starts the running status report; the target always holds the full report."""
     spark = lines.sparkSession
