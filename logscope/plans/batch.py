@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.operators import counts, heavy_hitters, lateness, parse, reports, timeseries
-from logscope.session import run_folder
+from logscope.functions.literals import literal_rows
+from logscope.session import fresh_folder, run_folder
 from logscope.sinks import overwrite, show_sorted
 from logscope.sources.tables import (
     ACCESS_LOG,
@@ -38,11 +39,25 @@ def _live(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_live_log(spark, table_path(tables_dir, LIVE_LOG))
 
 
-def _publish(df: DataFrame, table: str) -> DataFrame:
-    """Overwrites this run's result table ``table`` with ``df`` and reads it back."""
+def _publish_small(df: DataFrame, table: str) -> DataFrame:
+    """Overwrites this run's result table ``table`` with a small ``df`` and returns it.
+
+    Only for results with a size bound (one row per status code, or k rows):
+    the rows written are read back once and returned as literals, so the
+    result stays valid when a later job overwrites the same table.
+    """
     spark = df.sparkSession
     path = run_folder(spark, "tables", table)
     overwrite(df, path)
+    written = spark.read.parquet(path)
+    return literal_rows(spark, written.collect(), written.schema)
+
+
+def _publish_new(df: DataFrame, table: str) -> DataFrame:
+    """Writes ``df`` as a new table named ``table`` for this job and reads it back."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, "tables", table)
+    overwrite(df, path)
     return spark.read.parquet(path)
 
 
@@ -56,7 +71,7 @@ def parse_clf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored lines the strict grammar rejects, written to a quarantine table."""
-    return _publish(parse.malformed_lines(_log(spark, tables_dir)), QUARANTINE_TABLE)
+    return _publish_new(parse.malformed_lines(_log(spark, tables_dir)), QUARANTINE_TABLE)
 
 
 def second_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +126,7 @@ def ip_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def http_code_report(spark: SparkSession, tables_dir: str, show: bool = True) -> DataFrame:
     """Count, built-in label and share of each status; writes ``batch_http_codes``."""
-    report = _publish(reports.http_code_report(_log(spark, tables_dir)), HTTP_CODES_TABLE)
+    report = _publish_small(reports.http_code_report(_log(spark, tables_dir)), HTTP_CODES_TABLE)
     if show:
         show_sorted(report, F.col("count").desc(), F.col("code").asc())
     return report
@@ -120,13 +135,13 @@ def http_code_report(spark: SparkSession, tables_dir: str, show: bool = True) ->
 def http_code_report_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The status report labelled from the ``status_labels`` table; writes ``batch_http_codes``."""
     labels = read_status_labels(spark, table_path(tables_dir, STATUS_LABELS))
-    return _publish(reports.http_code_report(_log(spark, tables_dir), labels), HTTP_CODES_TABLE)
+    return _publish_small(reports.http_code_report(_log(spark, tables_dir), labels), HTTP_CODES_TABLE)
 
 
 def top_ips(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` busiest client addresses; writes ``batch_top_ips``."""
     ranked = counts.top_k(counts.count_valid_by(_log(spark, tables_dir), ["ip"]), "ip", k)
-    return _publish(ranked, TOP_IPS_TABLE)
+    return _publish_small(ranked, TOP_IPS_TABLE)
 
 
 def approx_top_ips(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

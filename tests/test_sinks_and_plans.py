@@ -105,3 +105,12 @@ def test_parse_runs_the_strict_regex_once(spark, data_root):
         job = getattr(batch, name)
         plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
         assert plan.count(STRICT_CLF[:40]) == 1, (name, plan)
+
+
+def test_reports_sharing_a_table_keep_their_own_results(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    built_in = batch.http_code_report(spark, tables, show=False)
+    looked_up = batch.http_code_report_labels(spark, tables)
+    labels_a = {r.description for r in built_in.collect()}
+    labels_b = {r.description for r in looked_up.collect()}
+    assert "Ressource non trouvée" in labels_a and "Ressource non trouvée" not in labels_b
