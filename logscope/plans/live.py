@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logscope.session import fresh_folder
 from logscope.sinks import read_upserted
-from logscope.sources.replay import arrival_slice, line_block_slices, replay, stage
+from logscope.sources.replay import arrival_slice, line_block, replay, stage
 from logscope.sources.tables import (
     ACCESS_LOG,
     ACCESS_LOG_SCHEMA,
@@ -49,22 +49,27 @@ class _Replay:
         self.staging = f"{self.folder}/staged"
         self.landing = f"{self.folder}/landing"
         self.schema = schema
-        self.slices: list[int] = []
+        self.slices: list[tuple] = []
+        self.names: list[str] = []
 
-    def stage(self, df: DataFrame, slice_col) -> _Replay:
-        self.slices = stage(df, slice_col, self.staging)
+    def stage(self, df: DataFrame, slice_cols: dict) -> _Replay:
+        self.names = list(slice_cols)
+        self.slices = stage(df, slice_cols, self.staging)
         return self
 
     def stream(self) -> DataFrame:
         return self.spark.readStream.schema(self.schema).parquet(self.landing)
 
-    def run(self, after_each: Callable[[int], None], slices: list[int] | None = None) -> None:
-        replay(self.spark, self.staging, self.slices if slices is None else slices, self.landing, after_each)
+    def run(self, after_each: Callable[[tuple], None], slices: list[tuple] | None = None) -> None:
+        keys = self.slices if slices is None else slices
+        replay(self.spark, self.staging, keys, self.landing, after_each, self.names)
 
 
 def _live_replay(spark: SparkSession, tables_dir: str, name: str, slice_seconds: int) -> _Replay:
     live = read_live_log(spark, table_path(tables_dir, LIVE_LOG))
-    return _Replay(spark, name, LIVE_LOG_SCHEMA).stage(live, arrival_slice("received_at", slice_seconds))
+    return _Replay(spark, name, LIVE_LOG_SCHEMA).stage(
+        live, {"slice": arrival_slice("received_at", slice_seconds)}
+    )
 
 
 def _client_state_partitions(spark: SparkSession) -> int:
@@ -72,11 +77,11 @@ def _client_state_partitions(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def _windows_over(feed: _Replay, target: str, checkpoint: str, slices: list[int] | None = None,
+def _windows_over(feed: _Replay, target: str, checkpoint: str, slices: list[tuple] | None = None,
                   reset_first: bool = True) -> None:
     first = [reset_first]
 
-    def process(_slice_no: int) -> None:
+    def process(_slice: tuple) -> None:
         query = start_error_windows(feed.stream(), target, checkpoint, reset=first[0], once=True)
         query.awaitTermination()
         first[0] = False
@@ -112,8 +117,9 @@ def error_windows_restart(spark: SparkSession, tables_dir: str, slice_seconds: i
 def error_windows_replay(spark: SparkSession, tables_dir: str, lines_per_slice: int = LINES_PER_SLICE) -> DataFrame:
     """The live error count over the stored log fed in (file, line) order."""
     log = read_access_log(spark, table_path(tables_dir, ACCESS_LOG))
-    sliced = line_block_slices(log, lines_per_slice=lines_per_slice)
-    feed = _Replay(spark, "error_windows_replay", ACCESS_LOG_SCHEMA).stage(sliced, "slice")
+    feed = _Replay(spark, "error_windows_replay", ACCESS_LOG_SCHEMA).stage(
+        log, {"slice_file": "file_name", "slice_block": line_block("line_no", lines_per_slice)}
+    )
     target, checkpoint = f"{feed.folder}/stream_errors", f"{feed.folder}/checkpoint"
     _windows_over(feed, target, checkpoint)
     return read_upserted(spark, target, WINDOW_SCHEMA)
@@ -124,7 +130,7 @@ def status_counts_stream(spark: SparkSession, tables_dir: str, slice_seconds: in
     feed = _live_replay(spark, tables_dir, "status_counts_stream", slice_seconds)
     target, checkpoint = f"{feed.folder}/stream_http_codes", f"{feed.folder}/checkpoint"
 
-    def process(_slice_no: int) -> None:
+    def process(_slice: tuple) -> None:
         start_status_counts(feed.stream(), target, checkpoint, once=True).awaitTermination()
 
     feed.run(process)
@@ -136,7 +142,7 @@ def top_ips_stream(spark: SparkSession, tables_dir: str, slice_seconds: int = LI
     feed = _live_replay(spark, tables_dir, "top_ips_stream", slice_seconds)
     target, checkpoint = f"{feed.folder}/stream_top_ips", f"{feed.folder}/checkpoint"
 
-    def process(_slice_no: int) -> None:
+    def process(_slice: tuple) -> None:
         start_top_ips(
             feed.stream(), target, checkpoint, once=True, state_partitions=_client_state_partitions(spark)
         ).awaitTermination()
@@ -152,7 +158,7 @@ def malformed_stream_quarantine(
     feed = _live_replay(spark, tables_dir, "malformed_stream_quarantine", slice_seconds)
     target, checkpoint = f"{feed.folder}/quarantine", f"{feed.folder}/checkpoint"
 
-    def process(_slice_no: int) -> None:
+    def process(_slice: tuple) -> None:
         start_quarantine(feed.stream(), target, checkpoint, once=True).awaitTermination()
 
     feed.run(process)

@@ -8,15 +8,15 @@ the stream processes it before the next one lands. Because every micro-batch
 holds whole slices, batch boundaries follow the feed's order, which is what
 makes watermark-based lateness behave as it would on the live feed.
 
-Slice numbers are the only thing the Spark driver handles: one per micro-batch,
+Slice keys are the only thing the Spark driver handles: one per micro-batch,
 never a row of data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE = "slice"
@@ -28,45 +28,49 @@ def arrival_slice(ts: Column | str, seconds: int) -> Column:
     return F.floor(F.unix_seconds(col) / F.lit(seconds)).cast("long")
 
 
-def line_block_slices(df: DataFrame, file_col: str = "file_name", line_col: str = "line_no",
-                      lines_per_slice: int = 50_000) -> DataFrame:
-    """Adds ``slice``: blocks of ``lines_per_slice`` lines, numbered in (file, line) order.
+def line_block(line_col: str = "line_no", lines_per_slice: int = 50_000) -> Column:
+    """Block number of a line within its file: ``line_no div lines_per_slice``."""
+    return F.floor(F.col(line_col) / F.lit(lines_per_slice)).cast("long")
 
-    Copies of a line share its block, so they stay adjacent. The numbering is
-    computed on the distinct (file, block) pairs, one row per slice.
-    """
-    block = F.floor(F.col(line_col) / F.lit(lines_per_slice)).cast("long").alias("__block")
-    keyed = df.withColumn("__block", block)
-    blocks = keyed.select(file_col, "__block").distinct()
-    numbered = blocks.withColumn(
-        SLICE, F.dense_rank().over(Window.orderBy(file_col, "__block")).cast("long")
-    )
-    return keyed.join(F.broadcast(numbered), [file_col, "__block"]).drop("__block")
 
+def stage(df: DataFrame, slice_cols: Mapping[str, Column | str], staging_path: str) -> list[tuple]:
+    """Writes ``df`` partitioned by the slice columns; returns the slice keys in order.
 
-def stage(df: DataFrame, slice_col: Column | str, staging_path: str) -> list[int]:
-    """Writes ``df`` partitioned by slice number; returns the slice numbers in order."""
-    col = F.col(slice_col) if isinstance(slice_col, str) else slice_col
-    df.withColumn(SLICE, col).write.mode("overwrite").partitionBy(SLICE).parquet(staging_path)
+    ``slice_cols`` maps partition-column names to expressions, e.g.
+    ``{"slice": arrival_slice("received_at", 3600)}`` or
+    ``{"slice_file": "file_name", "slice_block": line_block()}``; slices are
+    replayed in ascending order of those columns. Copies of a row share its
+    slice, so they stay adjacent.
+    """
+    names = list(slice_cols)
+    keyed = df.select(
+        "*", *[(F.col(c) if isinstance(c, str) else c).alias(n) for n, c in slice_cols.items()]
+    )
+    keyed.write.mode("overwrite").partitionBy(*names).parquet(staging_path)
     spark = df.sparkSession
-    slices = spark.read.parquet(staging_path).select(SLICE).distinct().orderBy(SLICE)
-    return [r[SLICE] for r in slices.collect()]
+    keys = spark.read.parquet(staging_path).select(*names).distinct().orderBy(*names)
+    return [tuple(r) for r in keys.collect()]
 
 
-def land(spark: SparkSession, staging_path: str, slice_no: int, landing_path: str) -> None:
+def land(spark: SparkSession, staging_path: str, key: tuple, landing_path: str,
+         names: Sequence[str] = (SLICE,)) -> None:
     """Appends one staged slice to the folder a file stream reads."""
-    staged = spark.read.parquet(staging_path).where(F.col(SLICE) == F.lit(slice_no)).drop(SLICE)
+    condition = F.lit(True)
+    for n, v in zip(names, key):
+        condition = condition & (F.col(n) == F.lit(v))
+    staged = spark.read.parquet(staging_path).where(condition).drop(*names)
     staged.write.mode("append").parquet(landing_path)
 
 
 def replay(
     spark: SparkSession,
     staging_path: str,
-    slices: Sequence[int] | Iterable[int],
+    keys: Iterable[tuple],
     landing_path: str,
-    after_each: Callable[[int], None],
+    after_each: Callable[[tuple], None],
+    names: Sequence[str] = (SLICE,),
 ) -> None:
-    """Lands the slices in order, calling ``after_each(slice_no)`` once each has landed."""
-    for slice_no in slices:
-        land(spark, staging_path, slice_no, landing_path)
-        after_each(slice_no)
+    """Lands the slices in order, calling ``after_each(key)`` once each has landed."""
+    for key in keys:
+        land(spark, staging_path, key, landing_path, names)
+        after_each(key)

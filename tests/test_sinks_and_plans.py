@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logscope.plans import batch
 from logscope.sinks import mongodb_upsert_options, overwrite, read_upserted, reset_upserted, upsert
-from logscope.sources.replay import arrival_slice, line_block_slices, stage
+from logscope.sources.replay import arrival_slice, land, line_block, stage
 from logscope.streaming.error_windows import WINDOW_SCHEMA
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas",
@@ -64,7 +64,7 @@ def test_staged_slices_keep_arrival_order(spark, scratch):
     base = dt.datetime(2025, 2, 8, 0, 0, 0)
     rows = [(i, base + dt.timedelta(minutes=17 * i), f"line {i}") for i in range(20)]
     df = spark.createDataFrame(rows, "seq long, received_at timestamp, value string")
-    slices = stage(df, arrival_slice("received_at", 3600), f"{scratch}/staged")
+    slices = stage(df, {"slice": arrival_slice("received_at", 3600)}, f"{scratch}/staged")
     assert slices == sorted(slices) and len(slices) == len({(17 * i) // 60 for i in range(20)})
     staged = spark.read.parquet(f"{scratch}/staged")
     per_slice = staged.groupBy("slice").agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi"))
@@ -72,13 +72,17 @@ def test_staged_slices_keep_arrival_order(spark, scratch):
     assert all(a[2] < b[1] for a, b in zip(bounds, bounds[1:]))
 
 
-def test_line_blocks_follow_file_then_line_and_keep_copies_together(spark):
+def test_line_blocks_follow_file_then_line_and_keep_copies_together(spark, scratch):
     rows = [("b", 1, "x"), ("a", 3, "y"), ("a", 1, "z"), ("a", 1, "z"), ("b", 5, "w")]
     df = spark.createDataFrame(rows, "file_name string, line_no long, value string")
-    sliced = line_block_slices(df, lines_per_slice=2).collect()
-    order = sorted((r.slice, r.file_name, r.line_no) for r in sliced)
-    assert [(f, n) for _s, f, n in order] == sorted((f, n) for f, n, _v in rows)
-    assert len({r.slice for r in sliced if (r.file_name, r.line_no) == ("a", 1)}) == 1
+    names = ["slice_file", "slice_block"]
+    keys = stage(df, {"slice_file": "file_name", "slice_block": line_block("line_no", 2)}, f"{scratch}/staged")
+    assert keys == [("a", 0), ("a", 1), ("b", 0), ("b", 2)]
+    landed = []
+    for key in keys:
+        land(spark, f"{scratch}/staged", key, f"{scratch}/landing/{len(landed)}", names)
+        landed.append(sorted((r.file_name, r.line_no) for r in spark.read.parquet(f"{scratch}/landing/{len(landed)}").collect()))
+    assert landed == [[("a", 1), ("a", 1)], [("a", 3)], [("b", 1)], [("b", 5)]]
 
 
 @pytest.mark.parametrize("name", ["http_code_report", "top_ips", "count_by_ip", "parse_clf", "late_error_rows",
