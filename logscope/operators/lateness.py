@@ -42,12 +42,12 @@ def late_rows(
 
     ``feed`` has ``seq``, the arrival-order columns in ``order`` and
     ``value``. Output: ``seq, event_time, code, window_start, watermark``.
-    ``slices`` is the number of arrival-ordered slices (default: the
-    session's shuffle partitions).
+    ``slices`` is the number of arrival-ordered slices; by default one per
+    core of the cluster, so every core takes one slice.
     """
     spark = feed.sparkSession
     if slices is None:
-        slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        slices = spark.sparkContext.defaultParallelism
     window_s, delay_s = _seconds(window), _seconds(delay)
 
     kept = error_events(feed, keep=tuple(dict.fromkeys(("seq", *order))), codes=codes).where(
