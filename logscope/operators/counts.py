@@ -2,9 +2,10 @@
 
 Counts are hash aggregates with a partial (map-side) step, so even a key that
 holds a third of all lines, such as an uptime probe's address, is reduced to
-one row per task before the shuffle. Lines are parsed once: rejected lines are
-counted into a separate group and that group is dropped after aggregation,
-which is cheaper than a filter that would parse every valid line twice.
+one row per task before the shuffle. Lines are parsed once: every line is
+grouped, the aggregate counts only valid ones, and groups left at zero are
+dropped afterwards, which is cheaper than a filter that Spark would push
+down and that would parse every valid line twice.
 """
 
 from __future__ import annotations

@@ -246,3 +246,10 @@ def error_windows_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     from logscope.operators.traffic import sliding_error_windows
 
     return sliding_error_windows(_live(spark, tables_dir))
+
+
+def client_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Client sessions (no pause over 30 minutes) among valid stored lines."""
+    from logscope.operators.sessions import client_sessions as sessions
+
+    return sessions(_log(spark, tables_dir), gap_seconds)

@@ -92,3 +92,24 @@ def test_anomaly_job_columns(spark, data_root):
                           "baseline_mean", "baseline_std", "z_score"]
     rows = df.where(F.col("z_score") < 4).count()
     assert rows == 0
+
+
+def test_sessions_of_a_hot_client_span_slices(spark):
+    from logscope.operators.sessions import client_sessions
+
+    start = dt.datetime(2025, 2, 8, 0, 0, 0)
+    # Made-up hits: one busy client every 5 minutes with two long pauses, and a quiet one.
+    offsets = [m * 300 for m in range(40)] + [40 * 300 + 3600 + m * 300 for m in range(30)]
+    offsets += [offsets[-1] + 7200, offsets[-1] + 7200]
+    rows = [(make_line(start + dt.timedelta(seconds=o), 200).replace("10.0.0.1", "192.0.2.10"),) for o in offsets]
+    rows += [(make_line(start + dt.timedelta(hours=1), 404).replace("10.0.0.1", "10.9.9.9"),)]
+    lines = spark.createDataFrame(rows, "value string")
+    got = sorted((r.ip, r.session_start, r.session_end, r.requests)
+                 for r in client_sessions(lines, gap_seconds=1800, slices=6).collect())
+    t = lambda s: start + dt.timedelta(seconds=s)
+    assert got == [
+        ("10.9.9.9", t(3600), t(3600), 1),
+        ("192.0.2.10", t(0), t(39 * 300), 40),
+        ("192.0.2.10", t(40 * 300 + 3600), t(40 * 300 + 3600 + 29 * 300), 30),
+        ("192.0.2.10", t(offsets[-1]), t(offsets[-1]), 2),
+    ]
