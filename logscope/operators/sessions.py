@@ -49,27 +49,33 @@ def client_sessions(
     checkpoint_root(spark)
     sliced = sliced.checkpoint(eager=True)
 
+    gap = F.lit(gap_seconds)
     in_slice = Window.partitionBy("slice", "ip").orderBy("t")
-    local = sliced.withColumn("prev_t", F.lag("t").over(in_slice))
+    up_to_here = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Starts visible inside the slice: a pause longer than the gap since the
+    # previous hit of the same client in the same slice.
+    with_prev = sliced.withColumn("prev_t", F.lag("t").over(in_slice))
+    inner_start = F.when(F.col("prev_t").isNotNull() & (F.col("t") - F.col("prev_t") > gap), F.col("t"))
+    local = with_prev.withColumn("inner_start", F.max(inner_start).over(up_to_here))
 
+    # One row per (slice, client): whether its first hit starts a session
+    # depends on the client's last hit in earlier slices.
     by_slice = Window.partitionBy("ip").orderBy("slice")
-    bounds = sliced.groupBy("slice", "ip").agg(F.max("t").alias("last_t"))
-    carried_last = bounds.select("slice", "ip", F.lag("last_t").over(by_slice).alias("carried_t"))
-
-    gap = F.lit(gap_seconds)
-    previous = F.coalesce(F.col("prev_t"), F.col("carried_t"))
-    marked = local.join(carried_last, ["slice", "ip"]).withColumn(
-        "is_start", previous.isNull() | (F.col("t") - previous > gap)
-    )
-
-    starts = marked.groupBy("slice", "ip").agg(F.max(F.when(F.col("is_start"), F.col("t"))).alias("start_t"))
     earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    carried_start = starts.select("slice", "ip", F.max("start_t").over(earlier).alias("carried_start"))
+    per_slice = local.groupBy("slice", "ip").agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.max("inner_start").alias("last_inner")
+    )
+    carried_t = F.lag("last_t").over(by_slice)
+    first_starts = carried_t.isNull() | (F.col("first_t") - carried_t > gap)
+    latest = per_slice.withColumn("first_start", F.when(first_starts, F.col("first_t"))).withColumn(
+        "latest_start", F.coalesce("last_inner", "first_start")
+    )
+    carried = latest.select(
+        "slice", "ip", "first_start", F.max("latest_start").over(earlier).alias("carried_start")
+    )
 
-    up_to_here = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    named = marked.join(carried_start, ["slice", "ip"]).withColumn(
-        "session_t",
-        F.coalesce(F.max(F.when(F.col("is_start"), F.col("t"))).over(up_to_here), F.col("carried_start")),
+    named = local.join(carried, ["slice", "ip"]).withColumn(
+        "session_t", F.coalesce("inner_start", "first_start", "carried_start")
     )
     sessions = named.groupBy("ip", "session_t").agg(
         F.max("t").alias("end_t"), F.sum("n").alias("requests")
