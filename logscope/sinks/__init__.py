@@ -3,6 +3,7 @@
 from logscope.sinks.writers import (
     mongodb_upsert_options,
     overwrite,
+    path_exists,
     read_upserted,
     reset,
     reset_upserted,
@@ -10,4 +11,4 @@ from logscope.sinks.writers import (
     upsert,
 )
 
-__all__ = ["mongodb_upsert_options", "overwrite", "read_upserted", "reset", "reset_upserted", "show_sorted", "upsert"]
+__all__ = ["mongodb_upsert_options", "overwrite", "path_exists", "read_upserted", "reset", "reset_upserted", "show_sorted", "upsert"]

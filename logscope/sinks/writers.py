@@ -71,7 +71,7 @@ def upsert(
         return
     spark = batch.sparkSession
     staged = batch.withColumn(partition_col, F.floor(F.unix_seconds(partition_of) / 3600))
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         staged.write.mode("append").partitionBy(partition_col).parquet(path)
         return
     touched = staged.select(partition_col).distinct()
@@ -115,7 +115,7 @@ def show_sorted(df: DataFrame, *order, n: int = 20) -> None:
     df.orderBy(*order).show(n, truncate=False)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

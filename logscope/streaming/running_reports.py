@@ -25,8 +25,7 @@ from logscope.functions.literals import literal_rows
 from logscope.operators.counts import top_k
 from logscope.operators.parse import with_strict_fields
 from logscope.operators.reports import status_report
-from logscope.sinks import overwrite
-from logscope.sinks.writers import _exists
+from logscope.sinks import overwrite, path_exists
 from logscope.streaming.checkpoints import checkpoint_location
 from logscope.streaming.runner import start_stream
 
@@ -69,7 +68,7 @@ def replace_with_top(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # At most k rows: the previous top k, read before it is replaced.
-        previous = spark.read.schema(TOP_SCHEMA).parquet(target).collect() if _exists(spark, target) else []
+        previous = spark.read.schema(TOP_SCHEMA).parquet(target).collect() if path_exists(spark, target) else []
         candidates = batch.select("ip", "count").unionByName(literal_rows(spark, previous, TOP_SCHEMA))
         latest = candidates.groupBy("ip").agg(F.max("count").alias("count"))
         top = top_k(latest, "ip", k).collect()

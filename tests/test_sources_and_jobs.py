@@ -62,3 +62,20 @@ def test_command_line_reports_write_both_tables(spark, scratch):
     args = jobs.parser().parse_args(["http-codes", "--log", folder, "--text", "--out", f"{out}/codes"])
     jobs.run_http_codes(spark, args)
     assert spark.read.parquet(f"{out}/codes").count() == 3
+
+
+def test_command_line_error_windows_once_over_a_landing_folder(spark, scratch):
+    landing = f"{scratch}/landing"
+    # Made-up live lines landed as one Parquet file.
+    live = [f'10.0.0.1 - - [02/Feb/2025:15:19:5{i} +0000] "GET /a HTTP/1.1" 404 1' for i in range(3)]
+    spark.createDataFrame([(v,) for v in live], "value string").coalesce(1).write.parquet(landing)
+    args = jobs.parser().parse_args([
+        "error-windows", "--input", landing, "--target", f"{scratch}/out", "--checkpoint", f"{scratch}/ck",
+        "--once", "--reset",
+    ])
+    jobs.run_error_windows(spark, args)
+    from logscope.sinks import read_upserted
+    from logscope.streaming.error_windows import WINDOW_SCHEMA
+
+    rows = read_upserted(spark, f"{scratch}/out", WINDOW_SCHEMA).collect()
+    assert [(r.code, r["count"]) for r in rows] == [("404", 3)]

@@ -60,9 +60,10 @@ def test_running_reports_match_sql(spark, data_root, scale, name):
     assert_same(getattr(live, name)(spark, tables), reference_sql(name), tables)
 
 
-@pytest.mark.parametrize("name", ["error_windows_stream", "error_windows_restart"])
-def test_live_error_windows_within_lateness_bounds(spark, data_root, name):
-    tables = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("name, scale", [("error_windows_stream", "sf0.01"), ("error_windows_stream", "odd"),
+                                         ("error_windows_restart", "sf0.01")])
+def test_live_error_windows_within_lateness_bounds(spark, data_root, name, scale):
+    tables = f"{data_root}/{scale}"
     bounds = duckdb_result(window_bounds_sql("live_log", "received_at, seq"), tables)
     result = getattr(live, name)(spark, tables, slice_seconds=3600)
     assert_within_bounds(result, bounds)
