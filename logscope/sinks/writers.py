@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logscope.functions.literals import literal_rows
-from logscope.session import checkpoint_root
 
 
 def overwrite(df: DataFrame, path: str | None = None, fmt: str = "parquet", options: dict | None = None) -> None:
@@ -78,10 +77,10 @@ def upsert(
     stored = spark.read.schema(staged.schema).parquet(path)
     stored = stored.join(F.broadcast(touched), partition_col, "left_semi")
     kept = stored.join(staged.select(*keys), list(keys), "left_anti")
-    # Materialise the merged hours in the shared checkpoint folder before they
-    # are overwritten: the rewrite must not read the files it replaces.
-    checkpoint_root(spark)
-    merged = kept.unionByName(staged).checkpoint(eager=True)
+    # A dynamic overwrite writes to a staging folder and swaps the touched
+    # hours in only when every task has finished, so the tasks can still read
+    # the files they are replacing (a retried task finds them too).
+    merged = kept.unionByName(staged)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
