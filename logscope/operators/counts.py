@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.functions.grammar import is_strict_valid
@@ -64,3 +64,27 @@ def top_k(counts: DataFrame, key: str, k: int = 10, count_col: str = "count") ->
     plans this as a per-task top-k merged at the end (no global sort).
     """
     return counts.orderBy(F.col(count_col).desc(), F.col(key).asc()).limit(k)
+
+
+def top_k_per_group(
+    counts: DataFrame, group: str, key: str, k: int = 10, count_col: str = "count", buckets: int = 64
+) -> DataFrame:
+    """The ``k`` largest counts of every ``group``, ties by key ascending, with a ``rank`` column.
+
+    Two levels keep a dominant group (one busy day) from landing in one task:
+    keys are first split into ``buckets`` by hash, the top ``k`` of each
+    (group, bucket) is kept, and only those ``buckets * k`` candidates per
+    group are ranked again. The result is exact: a key in a group's top ``k``
+    is also in the top ``k`` of its own bucket.
+    """
+    order = [F.col(count_col).desc(), F.col(key).asc()]
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+    local = Window.partitionBy(group, "__bucket").orderBy(*order)
+    candidates = (
+        counts.withColumn("__bucket", bucket)
+        .withColumn("__local_rank", F.row_number().over(local))
+        .where(F.col("__local_rank") <= k)
+    )
+    final = Window.partitionBy(group).orderBy(*order)
+    ranked = candidates.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= k)
+    return ranked.drop("__bucket", "__local_rank")

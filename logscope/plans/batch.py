@@ -253,3 +253,13 @@ def client_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 180
     from logscope.operators.sessions import client_sessions as sessions
 
     return sessions(_log(spark, tables_dir), gap_seconds)
+
+
+def top_ips_by_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` busiest client addresses of each UTC day (``day, rank, ip, count``)."""
+    from logscope.functions.grammar import utc_date
+
+    per_day = counts.count_valid_by(
+        _log(spark, tables_dir), {"day": utc_date("event_time"), "ip": F.col("ip")}, drop_null_keys=True
+    )
+    return counts.top_k_per_group(per_day, "day", "ip", k).select("day", "rank", "ip", "count")

@@ -89,3 +89,20 @@ def test_counts_keep_repeated_rows_and_null_keys(spark):
     assert by_day == {(dt.date(2025, 2, 2), 3), (None, 1)}
     dropped = counts.count_valid_by(lines, {"day": utc_date("event_time")}, drop_null_keys=True).collect()
     assert [(r.day, r["count"]) for r in dropped] == [(dt.date(2025, 2, 2), 3)]
+
+
+def test_top_k_per_group_matches_a_full_sort(spark):
+    import random
+
+    rng = random.Random(7)
+    # Made-up counts: one dominant group with many keys and many tied counts, two small ones.
+    rows = [("big", f"k{i:04d}", rng.randint(1, 20)) for i in range(3000)]
+    rows += [("small", f"k{i}", rng.randint(1, 5)) for i in range(7)] + [("tiny", "only", 1)]
+    df = spark.createDataFrame(rows, "g string, key string, count long")
+    got = [(r.g, r.rank, r.key, r["count"]) for r in
+           counts.top_k_per_group(df, "g", "key", k=10, buckets=16).orderBy("g", "rank").collect()]
+    want = []
+    for g in sorted({r[0] for r in rows}):
+        ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:10]
+        want += [(g, i + 1, key, c) for i, (_g, key, c) in enumerate(ranked)]
+    assert got == want
