@@ -35,19 +35,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be set (to a distributed file system); results,
     stream checkpoints and replay inputs live under it so any executor can
     read them after another is lost. Only a local session without the
-    setting gets a fresh temporary folder, which is then recorded in the
-    session so every job of the run shares it.
+    setting gets a fresh temporary folder, which every job of that session
+    then shares.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    if root:
+        return root.rstrip("/")
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running on a cluster")
-        root = tempfile.mkdtemp(prefix="logscope-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="logscope-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, *parts: str) -> str:
