@@ -44,9 +44,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
         .groupBy("doc")
         .agg(F.collect_list("place").alias("unique"))
     )
-    # Both joins read the same shuffled texts; the short lists are the hashed side.
+    # Both joins read the same shuffled texts, as long as neither filters them; the
+    # short lists are the hashed side.
     marked = texts.join(unique.hint("shuffle_hash"), "doc", "left")
-    edges = marked.where("doc is not null").mapInArrow(
+    edges = marked.mapInArrow(
         _edges(window), f"edge long, check int, doc {kind}, place int"
     )
     first = (
@@ -138,6 +139,7 @@ def _edges(window: int):
             for part in chunks(batch, "text"):
                 edges = Edges(words_of(part.column("text")), window)
                 at = edges.recurring(_places(part.column("unique"), edges.words))
+                at = at[np.asarray(part.column("doc").is_valid())[edges.doc[at]]]
                 hashes = sequence_hashes(edges.hashes, window)[at]
                 _, once = np.unique(mixed(hashes + edges.doc[at].astype(np.uint64)), return_index=True)
                 at, hashes = at[once], hashes[once]
