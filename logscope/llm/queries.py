@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logscope.llm import decontamination, language, mixing, near_duplicates, repeats, secret_scan, sharding
 from logscope.llm import top_scores, url_rules, warc
+from logscope.llm.storage import stored
 
 SHARDS = 40
 
@@ -98,7 +99,8 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mixture weighted 5, 2, 1 by source takes from each document."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    mixed = mixing.mix(docs, "doc_id", "source", "size", weights=(5, 2, 1), share=1.5)
+    # Stored, so that the texts' words are counted once and not for each pass over the sizes.
+    mixed = mixing.mix(stored(docs), "doc_id", "source", "size", weights=(5, 2, 1), share=1.5)
     return mixed.select(
         "doc_id", "size", "source_size", "target", F.aggregate("taken", F.lit(0).cast("long"), lambda a, b: a + b).alias("taken")
     )
