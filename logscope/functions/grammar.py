@@ -62,17 +62,18 @@ def packed_fields(value: Column | str) -> Column:
     """The nine strict groups joined by line feeds, or the line unchanged when it does not match.
 
     The line is matched once: ``regexp_replace`` rewrites a valid line into
-    its groups and leaves any other line as it is. A valid line never
+    its groups and leaves any other line as it is, but for bytes that are not
+    UTF-8: those become replacement characters. A valid line never
     contains a line feed and its packed form always does, so the two differ
     exactly when the line matched. See ``unpack_fields``.
     """
-    return F.regexp_replace(_col(value), STRICT_CLF, _PACKED)
+    return F.regexp_replace(F.make_valid_utf8(_col(value)), STRICT_CLF, _PACKED)
 
 
 def unpack_fields(packed: Column | str, value: Column | str) -> Column:
     """Array of the nine strict groups, or NULL when the line did not match."""
     p = _col(packed)
-    return F.when(p != _col(value), F.split(p, _SEP))
+    return F.when(p != F.make_valid_utf8(_col(value)), F.split(p, _SEP))
 
 
 def strict_parts(value: Column | str) -> Column:
@@ -97,7 +98,10 @@ def clf_event_time(time_text: Column | str) -> Column:
     Parsing is strict: one-digit days, month names in other languages, missing
     offsets, impossible dates and empty text all give NULL instead of failing.
     """
-    return F.try_to_timestamp(_col(time_text), F.lit(CLF_TIME_FORMAT))
+    text = _col(time_text)
+    # The format alone would also take other cases of the month and longer years.
+    shaped = text.rlike(r"^[0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z")
+    return F.when(shaped, F.try_to_timestamp(text, F.lit(CLF_TIME_FORMAT)))
 
 
 def strict_code(parts: Column) -> Column:

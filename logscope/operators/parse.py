@@ -93,7 +93,7 @@ def parse_clf(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()
     dropped. ``keep`` names input columns to carry along, e.g. ``file_name``.
     """
     packed = computed_once(lines.select(*keep, value), __clf_packed=packed_fields(F.col(value)))
-    matched = packed.where(F.col("__clf_packed") != F.col(value))
+    matched = packed.where(F.col("__clf_packed") != F.make_valid_utf8(value))
     parts = matched.select(*keep, F.split("__clf_packed", "\n").alias(PARTS))
     return parts.select(*keep, *_fields(F.col(PARTS)))
 
@@ -176,7 +176,5 @@ def misshapen_timestamps(
         return bad
     where = F.concat_ws(":", *[F.col(c).cast("string") for c in describe if c in lines.columns])
     message = F.concat(F.lit("misshapen timestamp in line "), where, F.lit(": "), F.col(value))
-    first, *rest = lines.columns
-    dtype = lines.schema[first].dataType
-    failing = F.coalesce(F.raise_error(message).cast(dtype), F.col(first)).alias(first)
-    return bad.select(failing, *rest)
+    # In the filter, so that no later selection of columns can prune the error.
+    return bad.where(F.raise_error(message).cast("boolean"))

@@ -98,7 +98,7 @@ def reset_upserted(
         reset(spark, schema, path, fmt, options)
         return
     empty = literal_rows(spark, [], schema).withColumn(partition_col, F.lit(None).cast("long"))
-    empty.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    empty.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(path)
 
 
 def read_upserted(
@@ -109,8 +109,8 @@ def read_upserted(
     return spark.read.schema(full).parquet(path).drop(partition_col)
 
 
-def show_sorted(df: DataFrame, *order, n: int = 20) -> None:
-    """Prints ``df`` sorted by ``order``, untruncated."""
+def show_sorted(df: DataFrame, *order, n: int = 1000) -> None:
+    """Prints ``df`` sorted by ``order``, untruncated; by default as many rows as there are three-digit codes."""
     df.orderBy(*order).show(n, truncate=False)
 
 

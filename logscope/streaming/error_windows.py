@@ -66,7 +66,7 @@ def upsert_each_batch(
                 return
             ordered = batch.orderBy(F.col("start_time").asc(), F.col("code").asc())
             if show:
-                ordered.show(truncate=False)
+                ordered.show(max(1, ordered.count()), truncate=False)
             upsert(ordered, target, WINDOW_KEYS, fmt, options)
         finally:
             batch.unpersist()

@@ -120,3 +120,20 @@ def test_second_of_day_and_timestamp_check(spark):
     assert bad == {3, 4}
     with pytest.raises(Exception, match="misshapen timestamp in line"):
         parse.misshapen_timestamps(df.withColumn("file_name", F.lit("f")), strict=True).collect()
+
+
+def test_raw_bytes_and_wrong_time_shapes(spark):
+    line = b'10.0.0.%d - - [%s +0000] "GET /caf%s HTTP/1.1" 200 5'
+    times = [b"02/Feb/2025:10:00:00", b"02/feb/2025:10:00:00", b"02/FEB/2025:10:00:00", b"02/Feb/+12025:10:00:00"]
+    rows = [(bytearray(b"\xff\xfe junk"),), *((bytearray(line % (i, t, b"\xe9")),) for i, t in enumerate(times))]
+    lines = spark.createDataFrame(rows, "raw binary").selectExpr("cast(raw as string) as value")
+    found = {r.ip: r.event_time for r in parse.parse_clf(lines).collect()}
+    assert set(found) == {f"10.0.0.{i}" for i in range(4)}
+    assert [ip for ip, time in found.items() if time] == ["10.0.0.0"]
+    assert bytes(parse.malformed_lines(lines).selectExpr("cast(value as binary) v").first().v) == b"\xff\xfe junk"
+
+
+def test_strict_timestamps_fail_whatever_is_selected(spark):
+    lines = spark.createDataFrame([("a.log", 7, "no time")], "file_name string, line_no long, value string")
+    with pytest.raises(Exception, match="a.log:7"):
+        parse.misshapen_timestamps(lines, strict=True).count()
