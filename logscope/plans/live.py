@@ -108,9 +108,11 @@ def error_windows_restart(spark: SparkSession, tables_dir: str, slice_seconds: i
     """
     feed = _live_replay(spark, tables_dir, "error_windows_restart", slice_seconds)
     target, checkpoint = f"{feed.folder}/stream_errors", f"{feed.folder}/checkpoint"
-    half = len(feed.slices) // 2
+    half = (len(feed.slices) + 1) // 2
     _windows_over(feed, target, checkpoint, feed.slices[:half], reset_first=True)
-    _windows_over(feed, target, checkpoint, feed.slices[half:], reset_first=half == 0)
+    _windows_over(feed, target, checkpoint, feed.slices[half:], reset_first=False)
+    if len(feed.slices) == 1:  # nothing is left for the second job, which resumes all the same
+        start_error_windows(feed.stream(), target, checkpoint, reset=False, once=True).awaitTermination()
     return read_upserted(spark, target, WINDOW_SCHEMA)
 
 
