@@ -9,7 +9,8 @@ from logscope.llm.storage import stored
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (the smallest node it can reach) for each node of ``edges``.
+    """``node`` and ``component`` (the smallest node it can reach) for each node of ``edges``
+    but the smallest of each component, which has no row.
 
     ``edges`` has columns ``a`` and ``b``, in any direction; edges of a node to
     itself and those with a null are left out. Each round links every node's

@@ -5,9 +5,10 @@ signature values, the set's minimum and its maximum, so half as many functions
 are evaluated as with minima alone. Signatures are cut into bands; texts that
 agree on a band are candidates, and their full sets decide.
 
-Texts with equal sets are one class from the start. Within a band, classes are
-compared with the band's smallest and largest member, not with each other. What
-then still lies apart is compared inside tasks, in cells of bounded size: first
+Texts with equal sets are one class from the start. The smallest member of a band
+is its hub; each class is compared with the hub that it shares most bands with,
+which joins most of a group by one comparison for each class. What then still
+lies apart is compared inside tasks, in cells of bounded size: first
 by signature, which gives families, then within each family by full sets. Cells
 return only which components belong together, so no link is lost and no list of
 pairs is written.
@@ -60,10 +61,11 @@ def near_duplicates(
         classes.select("class"), "class", "left_semi"
     )
     # A band that a single class has links nothing.
-    hubs = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-    shared = stored(members.join(hubs, "band"))
-    spokes = shared.select(F.explode(F.array("low", "high")).alias("a"), F.col("class").alias("b"))
-    spokes = stored(_pairs(spokes))
+    hubs = members.groupBy("band").agg(F.min("class").alias("hub"), F.max("class").alias("high")).where("hub <> high")
+    shared = stored(members.join(hubs.drop("high"), "band"))
+    spokes = shared.where("hub <> class").groupBy("class", "hub").count()
+    spokes = spokes.groupBy("class").agg(F.max(F.struct("count", "hub")).alias("most"))
+    spokes = stored(spokes.select(F.col("most.hub").alias("a"), F.col("class").alias("b")))
     links = stored(similar(spokes, texts, words, percent))
     groups = components(links)
     placed = shared.select(F.col("band").alias("group"), "class").join(
@@ -74,7 +76,8 @@ def near_duplicates(
     families = components(_merged(placed, signed, _alike(percent), kind))
     if not families.isEmpty():
         held = placed.select("class", "component").distinct()
-        held = held.join(families.toDF("component", "group"), "component")
+        held = held.join(families.toDF("component", "group"), "component", "left")
+        held = held.withColumn("group", F.coalesce("group", "component"))  # a family's smallest component names it
         full = texts.select(F.col("doc").alias("class"), F.octet_length("text").alias("bytes"), "text")
         joined = _merged(stored(held), full, _overlapping(words, percent), kind)
         groups = components(groups.toDF("a", "b").union(joined))
@@ -91,14 +94,10 @@ def near_duplicates(
     )
 
 
-def _pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
-
-
 def similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose full sets are similar enough."""
     kind = dict(pairs.dtypes)["a"]
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    ends = sent(stored(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()))
     needed = stored(texts.join(ends, "doc", "left_semi").dropDuplicates(["doc"]))
     with_a = pairs.join(needed.toDF("a", "text_a"), "a")
     both = with_a.join(needed.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
