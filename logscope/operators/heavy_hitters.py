@@ -1,7 +1,7 @@
 """Approximate top clients for logs too large to count every address exactly.
 
 Spark's ``approx_top_k`` aggregate keeps a frequent-items sketch of bounded
-size per task and merges the sketches, so neither the number of distinct
+size per task and part of the addresses, and merges each part's sketches, so neither the number of distinct
 addresses nor a single very hot address can overload a task or the shuffle:
 the whole aggregation moves a few sketches, not one row per address.
 
@@ -28,18 +28,23 @@ def approx_top_values(
     sketch is asked for twice as many items as returned, so near-ties at the
     cut-off are settled by the same key order as an exact report.
     """
-    wanted = 2 * k
+    wanted, parts = 2 * k, max(16, k)
+    # Each value has one part, so parts are sketched and merged apart from each other.
     # NULL keys are skipped inside the aggregate (a FILTER clause), not by a
     # filter that Spark would push down and evaluate separately.
-    sketch = df.agg(
+    sketches = df.groupBy(F.pmod(F.xxhash64(key), F.lit(parts)).alias("part")).agg(
         F.expr(
             f"approx_top_k(`{key}`, {wanted}, {int(max_items_tracked)}) FILTER (WHERE `{key}` IS NOT NULL)"
-        ).alias("top")
+        ).alias("top"),
+        F.min(key).alias("low"),
+        F.max(key).alias("high"),
     )
-    items = sketch.select(F.explode("top").alias("t")).select(
-        F.col("t.item").alias(key), F.col("t.count").cast("long").alias("count")
-    )
-    return items.orderBy(F.col("count").desc(), F.col(key).asc()).limit(k)
+    # A sketch leaves out values rarer than its error; where all are, some stand in with the one row they surely have.
+    item = lambda value, count: F.struct(value.alias(key), count.cast("long").alias("count"))
+    found = F.transform("top", lambda t: item(t["item"], t["count"]))
+    rare = F.array(*(item(F.col(c), F.lit(1)) for c in ("low", "high")))
+    items = sketches.select(F.explode(F.concat(found, rare)).alias("t")).select("t.*").where(F.col(key).isNotNull())
+    return items.groupBy(key).agg(F.max("count").alias("count")).orderBy(F.col("count").desc(), F.col(key).asc()).limit(k)
 
 
 def approx_top_ips(lines: DataFrame, k: int = 10, max_items_tracked: int = 10000, value: str = "value") -> DataFrame:

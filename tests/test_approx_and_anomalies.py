@@ -40,6 +40,13 @@ def test_skewed_client_and_many_singletons(spark):
     assert got[0].ip == "192.0.2.10" and abs(got[0]["count"] - 3000) <= 3.5 * 9000 / 64
 
 
+def test_flat_log_still_has_top_clients(spark):
+    # Made-up clients, none of which stands out.
+    lines = spark.range(60_000).select(F.concat(F.lit("client"), (F.col("id") % 20_000).cast("string")).alias("ip"))
+    got = heavy_hitters.approx_top_values(lines, "ip", k=10, max_items_tracked=64).collect()
+    assert len({r.ip for r in got}) == 10 and all(abs(r["count"] - 3) <= 3.5 * 60_000 / 64 for r in got)
+
+
 def make_line(ts: dt.datetime, code: int) -> str:
     """A made-up request line at UTC time ``ts``."""
     return f'10.0.0.1 - - [{ts.strftime("%d/%b/%Y:%H:%M:%S")} +0000] "GET /a HTTP/1.1" {code} 1'
