@@ -1,11 +1,11 @@
 """Benchmark passages in a corpus, by SimHash of item-sized windows.
 
 A window has as many words as a benchmark item, and both are weighted sets of
-five-word shingles. Windows that could be similar enough, because nearly all
-their shingles occur in some item, get a SimHash fingerprint. Fingerprints are
-cut into blocks; one more block than the radius guarantees that any two within
-it agree on a block, so an equi-join finds them all. The exact weighted
-similarity decides.
+five-word shingles. A document shorter than the item is a single window. Windows
+that could be similar enough, because nearly all their shingles occur in some
+item, get a SimHash fingerprint. Fingerprints are cut into blocks; one more block
+than the radius guarantees that any two within it agree on a block, so an
+equi-join finds them all. The exact weighted similarity decides.
 """
 
 from __future__ import annotations
@@ -46,7 +46,8 @@ def find_leaks(
 
     ``start`` is the first word of the most similar window (the earliest of
     equals), counted from 0. Similarity is that of weighted sets: the shingles'
-    smaller counts over their larger ones. Items and documents of under five
+    smaller counts over their larger ones. A document shorter than the item is
+    compared as a whole. Items and documents of under five
     words, null texts and rows without a key match nothing.
     """
     tests = items.where(F.col(item).isNotNull()).select(F.col(item).alias("item"), F.col(text).alias("text"))
@@ -58,8 +59,9 @@ def find_leaks(
     places = with_runs(texts, "text").select("doc", F.posexplode("runs").alias("place", "run"))
     hits = stored(places.join(seeds, "run").select("doc", "place", "sizes"))
 
-    # Windows of an item's size in which enough places hold an item's shingle.
-    least = 2 * similarity / (1 + similarity)
+    # Windows of an item's size in which enough places hold an item's shingle. The first
+    # may be a whole document shorter than the item, which needs fewer.
+    least = F.when(F.col("start") == 0, similarity).otherwise(2 * similarity / (1 + similarity))
     begins = F.sequence(F.greatest(F.col("place") - F.col("size") + 1, F.lit(0)), "place")
     windows = (
         hits.select("doc", "place", F.explode("sizes").alias("size"))
@@ -74,16 +76,18 @@ def find_leaks(
     held = with_runs(texts.join(sent(stored(windows)), "doc"), "text")
     cut = (
         held.select("doc", "runs", F.explode("windows").alias("w"))
-        .where("w.start + w.size <= size(runs)")
+        .where("w.start = 0 or w.start + w.size <= size(runs)")
         .select("doc", "w.start", "w.size", F.slice("runs", F.col("w.start") + 1, F.col("w.size")).alias("runs"))
     )
     prints = _blocks(computed_once(cut, print=fingerprint(F.col("runs"))))
     known = _blocks(computed_once(tests, print=fingerprint(F.col("runs")))).select(
         "item", "size", "block", "value", F.col("print").alias("item_print"), F.col("runs").alias("item_runs")
     )
+    # Fingerprints of lists of unequal length lie further apart, so the radius is not for short documents.
+    short = F.size("runs") < F.col("size")
     near = (
         prints.join(known, ["size", "block", "value"])
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+        .where(short | (F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS))
         .dropDuplicates(["doc", "start", "size", "item"])
         .withColumn("similarity", weighted_similarity(F.col("runs"), F.col("item_runs")))
         .where(F.col("similarity") >= similarity)
@@ -106,7 +110,7 @@ def fingerprint(runs: Column) -> Column:
 
 
 def weighted_similarity(a: Column, b: Column) -> Column:
-    """Weighted Jaccard similarity of two equally long lists of shingles."""
+    """Weighted Jaccard similarity of two lists of shingles."""
     count = lambda xs, x: F.size(F.filter(xs, lambda y: y == x))
     common = F.aggregate(
         F.array_distinct(a), F.lit(0), lambda n, x: n + F.least(count(a, x), count(b, x))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from logscope.llm import near_duplicates, repeats, secret_scan, top_scores, url_rules, warc
+from logscope.llm import decontamination, near_duplicates, repeats, secret_scan, top_scores, url_rules, warc
 
 DOCS = "doc_id long, text string"
 
@@ -56,3 +56,20 @@ def test_addresses_and_vectors(spark):
     best = top_scores.top_scores(rows, rows.where(F.col("id") == 1), "id", "v", 5).collect()
     assert [(r.id, r.score) for r in sorted(best, key=lambda r: r["rank"])] == [(2, 3), (4, 0)]
     assert top_scores.top_scores(rows.limit(0), rows.limit(0), "id", "v", 5).count() == 0
+
+
+def test_leaks_in_documents_shorter_than_the_item(spark):
+    words = [f"w{i}" for i in range(30)]
+    texts = {1: words[:-1], 2: words[3:], 3: words[:25], 4: words[:24], 5: [*words[:20], "new"], 6: words}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], DOCS)
+    items = spark.createDataFrame([(9, " ".join(words))], "item_id long, text string")
+    found = {r.doc_id: (r.start, round(r.similarity * 26)) for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {1: (0, 25), 2: (0, 23), 3: (0, 21), 6: (0, 26)}
+
+
+def test_leaks_of_short_items_without_their_last_word(spark):
+    texts = [[f"a{i}x{k}" for k in range(9)] for i in range(600)]
+    items = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join(t[:-1])) for i, t in enumerate(texts)], DOCS)
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {(i, i) for i in range(600)}

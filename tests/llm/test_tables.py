@@ -206,10 +206,10 @@ def test_leaks(spark, folder, documents):
             continue
         for i, test in tests.items():
             n = len(items[i])
-            for start in range(len(text) - n + 1):
+            for start in range(max(1, len(text) - n + 1)):
                 window = Counter(text[start : start + n])
                 common = sum((window & test).values())
-                if common >= 0.8 * (2 * n - common):
+                if common >= 0.8 * (window.total() + n - common):
                     expected.add((d.doc_id, i))
     found = queries.benchmark_leaks(spark, folder).collect()
     assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected) > 0
