@@ -20,11 +20,14 @@ WEIGHTS = (5, 2, 1)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language, which is filled in where it was missing; texts without letters go."""
+    """Documents with their language, which is filled in where it was missing; texts without letters go.
+
+    It stays missing if no document has one to learn from.
+    """
     samples = language.learn(docs)
-    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"))
-    judged = language.identify(rows, samples).where(F.col("lang_pred") != language.UNDETERMINED)
-    lang = F.coalesce("row.lang", "lang_pred")
+    rows = docs.where(F.col("text").rlike(r"\p{L}")).select(F.struct("*").alias("row"), F.col("text").alias("text"))
+    judged = language.identify(rows, samples)
+    lang = F.coalesce("row.lang", F.nullif("lang_pred", F.lit(language.UNDETERMINED)))
     return judged.select(*(lang.alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))
 
 

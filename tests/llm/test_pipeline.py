@@ -28,3 +28,10 @@ def test_stages_take_empty_tables(spark, data_root):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, folder)
         assert docs.count() == 0
+
+
+def test_documents_stay_without_any_known_language(spark):
+    rows = [(1, "some plain text", None, "a"), (2, "é", None, "a"), (3, "12 + 3", None, "a"), (4, "", None, "a"), (5, None, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert found == {1: None, 2: None}
