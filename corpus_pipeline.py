@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.llm import decontamination, language, mixing, near_duplicates, sharding
+from logscope.llm.order import with_running_sums
 from logscope.llm.queries import SHARDS, word_count
 from logscope.llm.storage import sent, stored
 
@@ -47,16 +48,22 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mixture needs them: not at all, once or twice.
 
-    The mixture takes words; a document comes as often as it is taken on
-    average, rounded up or down by a hash of its ``doc_id``. Documents without
-    words come once.
+    The mixture takes words. From documents in order of size, copies are taken as
+    soon as their shares add up to the next whole one, so each source meets its
+    target to within about one document. Documents without words come once.
     """
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    size = word_count(F.col("text"))
+    rows = stored(docs.select(F.struct("*").alias("row"), size.alias("size"), F.monotonically_increasing_id().alias("id")))
+    mixed = mixing.mix(rows.select("id", "row.doc_id", "row.source", "size"), "doc_id", "source", "size", WEIGHTS)
     taken = F.aggregate("taken", F.lit(0).cast("long"), lambda a, b: a + b)
-    chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1_000_000)) / 1_000_000
-    copies = F.when(F.col("size") > 0, F.floor(taken / F.col("size") + chance)).otherwise(1).cast("int")
-    mixed = mixing.mix(rows, "doc_id", "source", "size", WEIGHTS).withColumn("copies", copies)
-    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+    # In whole millionths of a document, which add up exactly.
+    share = F.when(F.col("size") > 0, F.round(taken / F.col("size") * 1_000_000)).otherwise(1_000_000).cast("long")
+    order = [F.col("source").isNull(), F.col("source"), F.col("size"), F.xxhash64(F.lit("copies"), "doc_id"), F.col("id")]
+    summed = with_running_sums(mixed.select("id", "doc_id", "source", "size", share.alias("share")), order, ["share"])
+    whole = lambda parts: F.floor((parts + 500_000) / 1_000_000)
+    copies = (whole(F.col("share_before") + F.col("share")) - whole(F.col("share_before"))).cast("int")
+    counts = stored(summed.select("id", copies.alias("copies")).where("copies > 0"))
+    return rows.join(sent(counts), "id").select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
+from logscope.llm import mixing
 
 
 @pytest.mark.parametrize("scale", ["odd"])
@@ -35,3 +38,19 @@ def test_documents_stay_without_any_known_language(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     found = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, "").collect()}
     assert found == {1: None, 2: None}
+
+
+def test_sources_meet_their_targets_in_whole_documents(spark):
+    sizes = {(s, i): 5 + (i * i) % 90 for s in "abc" for i in range(120)}
+    rows = [(n, "w " * size, "en", s) for n, ((s, _), size) in enumerate(sizes.items())]
+    docs = spark.createDataFrame([*rows, (900, "", "en", "a"), (None, None, "en", None)], "doc_id long, text string, lang string, source string")
+    out = corpus_pipeline.weighted_sources(spark, docs, "").collect()
+    totals, words = Counter(), Counter()
+    for (s, _), size in sizes.items():
+        totals[s] += size
+    for r in out:
+        words[r.source] += len((r.text or "").split())
+    target = {s.name: s.target for s in mixing.plan(dict(totals), corpus_pipeline.WEIGHTS, 1.0, 2, 8)}
+    assert all(abs(words[s] - target[s]) <= 95 + mixing.BLOCK_WORDS for s in "abc")
+    copies = Counter(r.doc_id for r in out)
+    assert max(copies.values()) == 2 and copies[900] == copies[None] == 1
