@@ -21,14 +21,17 @@ WEIGHTS = (5, 2, 1)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with their language, which is filled in where it was missing; texts without letters go.
+    """Documents with their language; texts without letters go.
 
-    It stays missing if no document has one to learn from.
+    The language is filled in where it was missing, and replaced where the text is
+    clearly in another one. It stays as it was if no document has one to learn from.
     """
-    samples = language.learn(docs)
+    samples = language.corrected(language.learn(docs))
     rows = docs.where(F.col("text").rlike(r"\p{L}")).select(F.struct("*").alias("row"), F.col("text").alias("text"))
     judged = language.identify(rows, samples)
-    lang = F.coalesce("row.lang", F.nullif("lang_pred", F.lit(language.UNDETERMINED)))
+    found = F.nullif("lang_pred", F.lit(language.UNDETERMINED))
+    clear = (F.col("score") >= language.CLEAR) & (F.length("text") >= language.LONG_ENOUGH)
+    lang = F.when(clear, found).otherwise(F.coalesce("row.lang", found))
     return judged.select(*(lang.alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))
 
 

@@ -26,6 +26,17 @@ from logscope.llm.words import chunks
 #: Given to texts without any letter.
 UNDETERMINED = "und"
 
+#: Score from which a prediction outweighs a differing label. Where a text changes
+#: between two languages, about two thirds of it are then in the predicted one.
+CLEAR = 0.1
+
+#: Characters from which a text can outweigh its label; in shorter ones a single
+#: quoted line, such as a licence, may decide.
+LONG_ENOUGH = 200
+
+#: Below so many sampled texts a language is not known well enough to doubt its labels.
+FEW_TEXTS = 8
+
 #: Characters parsed in one go; each stretch of a long text starts a new phrase.
 STRETCH = 256
 
@@ -64,6 +75,24 @@ def learn(
     return {language: "\0".join(texts) for language, texts in samples.items()}
 
 
+def corrected(samples: dict[str, str]) -> dict[str, str]:
+    """``samples`` with each text that is clearly in another language moved there.
+
+    A text would always fit the sample that holds it, so each half of the texts
+    is judged by the other half. Languages with few texts keep theirs.
+    """
+    texts = {language: sample.split("\0") for language, sample in samples.items()}
+    moved: dict[str, list[str]] = {language: [] for language in texts}
+    for half in (0, 1):
+        parser = Parser(tuple((language, "\0".join(of[1 - half :: 2])) for language, of in sorted(texts.items())))
+        for language, of in sorted(texts.items()):
+            names, scores = parser.judge(of[half::2])
+            for text, name, score in zip(of[half::2], names, scores):
+                clear = len(of) >= FEW_TEXTS and len(text) >= LONG_ENOUGH and score >= CLEAR
+                moved[name if clear else language].append(text)
+    return {language: "\0".join(of) for language, of in moved.items() if of}
+
+
 def identify(docs: DataFrame, samples: dict[str, str], text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``.
 

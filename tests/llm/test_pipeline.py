@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from random import Random
 
 import pytest
 
@@ -54,3 +55,15 @@ def test_sources_meet_their_targets_in_whole_documents(spark):
     assert all(abs(words[s] - target[s]) <= 95 + mixing.BLOCK_WORDS for s in "abc")
     copies = Counter(r.doc_id for r in out)
     assert max(copies.values()) == 2 and copies[900] == copies[None] == 1
+
+
+def test_clearly_wrong_languages_are_replaced(spark):
+    """Two languages of made-up words; document 0 has the other one's label, 2 is too short to tell."""
+    syllables = {"de": ["sch", "ung", "ver", "keit", "ein"], "es": ["cion", "dad", "os", "que", "ja"]}
+    text = lambda lang, i: " ".join("".join(Random(100 * i + k).choices(syllables[lang], k=2)) for k in range(60))
+    truth = {i: "de" if i % 2 else "es" for i in range(60)}
+    rows = [(i, text(lang, i), "de" if i == 0 else lang, "a") for i, lang in truth.items()]
+    rows[2] = (2, text("es", 2)[:50], "de", "a")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert found == truth | {2: "de"}
