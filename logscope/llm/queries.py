@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.llm import decontamination, language, mixing, near_duplicates, repeats, secret_scan, sharding
-from logscope.llm import top_scores, url_rules, warc
+from logscope.llm import decontamination, filter_audit, language, mixing, near_duplicates, packing, ranked_search
+from logscope.llm import repeats, secret_scan, sharding, top_scores, url_rules, warc
 from logscope.llm.storage import stored
+from logscope.operators.parse import computed_once
 
 SHARDS = 40
 
@@ -121,3 +124,45 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, one row for each of both."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs, items = _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    return ranked_search.top_documents(docs, items, k=10)
+
+
+def quality_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove of each language, in every order.
+
+    A: under 100 words; B: under four fifths of the words distinct; C: over a tenth
+    of the characters A-Z; D: any of ``#$%&*|``; E: the text of an earlier document.
+    """
+    docs = _table(spark, folder, "documents")
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), text.alias("text"))
+    split = computed_once(texts, words=F.array_remove(F.split("text", GAPS), ""))
+    words, capitals = F.size("words"), F.length(F.regexp_replace("text", "[^A-Z]+", ""))
+    judged = split.select(
+        "doc_id",
+        "part",
+        F.sha2("text", 256).alias("digest"),
+        (words < 100).alias("A"),
+        (F.size(F.array_distinct("words")) * 100 < words * 80).alias("B"),
+        (capitals * 100 > F.length("text") * 10).alias("C"),
+        F.col("text").rlike("[#$%&*|]").alias("D"),
+    )
+    judged = filter_audit.with_copies(stored(judged), "doc_id", "digest").withColumnRenamed("copy", "E")
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    return filter_audit.audit(judged.join(labels, "doc_id", "left"), list("ABCDE"), "part", ["good", "toxic"])
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token sequences of 4,096, with a digest of each piece."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack(_table(spark, folder, "documents"), tokenizer, length=4096, end=2)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

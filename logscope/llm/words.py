@@ -1,9 +1,9 @@
 """Words of many texts at once, as numpy arrays over an Arrow string column.
 
-A word is a longest run of bytes other than the six ASCII white-space
-characters (tab, line feed, vertical tab, form feed, carriage return, space);
-in UTF-8 none of them occurs inside another character. Null texts have no
-words.
+A word is a longest run of bytes other than gaps: by default the six ASCII
+white-space characters (tab, line feed, vertical tab, form feed, carriage
+return, space). In UTF-8 no ASCII character occurs inside another one. Null
+texts have no words.
 """
 
 from __future__ import annotations
@@ -43,7 +43,6 @@ def constants(n: int, seed: int) -> np.ndarray:
 
 
 BYTE_VALUES = constants(256, 1)
-BYTE_VALUES[SPACE] = 0
 
 
 @dataclass
@@ -51,6 +50,7 @@ class Words:
     """The words of some texts: text ``i`` has words ``first[i]`` to ``first[i + 1]``."""
 
     data: np.ndarray
+    gaps: np.ndarray
     offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -65,7 +65,7 @@ class Words:
         spans = np.diff(np.append(self.starts, len(self.data)))
         place = np.arange(begin, len(self.data)) - np.repeat(self.starts, spans)
         np.minimum(place, longest - 1, out=place)
-        values = BYTE_VALUES[self.data[begin:]] * constants(longest, 2)[place]
+        values = np.where(self.gaps, 0, BYTE_VALUES)[self.data[begin:]] * constants(longest, 2)[place]
         return mixed(np.add.reduceat(values, self.starts - begin))
 
 
@@ -82,22 +82,22 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of a column of texts; ``lower`` turns A-Z into a-z first."""
+def words_of(texts: pa.Array, lower: bool = False, gaps: np.ndarray = SPACE) -> Words:
+    """The words of a column of texts; ``lower`` turns A-Z into a-z first. ``gaps`` marks the bytes between words."""
     data, offsets = bytes_of(texts)
     if lower:
         data = LOWER[data]
     if not len(data):
         none = np.zeros(0, np.int64)
-        return Words(data, offsets, none, none, np.zeros(len(offsets), np.int64))
-    space = SPACE[data]
+        return Words(data, gaps, offsets, none, none, np.zeros(len(offsets), np.int64))
+    space = gaps[data]
     before, after = np.ones(len(data), bool), np.ones(len(data), bool)
     before[1:], after[:-1] = space[:-1], space[1:]
     before[offsets[offsets < len(data)]] = True
     after[offsets[offsets > 0] - 1] = True
     starts = np.flatnonzero(~space & before)
     ends = np.flatnonzero(~space & after) + 1
-    return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
+    return Words(data, gaps, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
 def sequence_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
