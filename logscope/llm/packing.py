@@ -25,7 +25,7 @@ from logscope.llm.words import chunks
 GROUP_DOCS, GROUP_TOKENS = 8_192, 4_000_000
 
 #: Distinct words whose tokens a Python worker remembers, unless it meets more at once.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 
 
 def pack(
@@ -55,13 +55,13 @@ def _packer(path: str, length: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        words = _words(path)
+        words = _words(path, end)
         # As in monotonically_increasing_id: 2**33 sequences for each partition.
         sequence = TaskContext.get().partitionId() << 33
         group, docs, tokens = [], 0, 0
         for batch in batches:
             for part in chunks(batch, "text"):
-                ids, first = words.encoded(part.column("text"), end)
+                ids, first = words.encoded(part.column("text"))
                 group.append((part.column("doc"), ids, first))
                 docs, tokens = docs + part.num_rows, tokens + len(ids)
                 if docs >= GROUP_DOCS or tokens >= GROUP_TOKENS:
@@ -130,58 +130,54 @@ def first_fit_decreasing(sizes: np.ndarray, room: int) -> tuple[np.ndarray, np.n
 
 
 @lru_cache(maxsize=1)
-def _words(path: str) -> WordTokens:
-    return WordTokens(path)
+def _words(path: str, end: int) -> WordTokens:
+    return WordTokens(path, end)
 
 
 class WordTokens:
     """A tokenizer that looks at each distinct word once.
 
     Tokens never reach across white space, so a text's tokens are those of its words.
+    The token ``end``, which follows each text, is kept like one more word: the first.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, end: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has a core of its own
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.end = Tokenizer.from_file(path), end
         self.forget()
 
     def forget(self) -> None:
         self.places: dict[str, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.first = np.zeros(1, np.int64)
+        self.ids = np.array([self.end], np.uint32)
+        self.first = np.array([0, 1], np.int32)
 
     def learn(self, words: list[str]) -> None:
         lists = [words[i : i + 1000] for i in range(0, len(words), 1000)]
         encodings = self.tokenizer.encode_batch(lists, is_pretokenized=True, add_special_tokens=False)
-        ids, owners = [self.ids], []
-        for i, e in enumerate(encodings):
-            ids.append(np.array(e.ids, np.uint32))
-            owners.append(np.array(e.word_ids, np.int64) + i * 1000)
-        counts = np.bincount(np.concatenate(owners), minlength=len(words))
-        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(counts)])
-        self.ids = np.concatenate(ids)
-
-    def encoded(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """The texts' tokens on end, each text followed by ``end``, and where each begins and the last ends."""
+        counts = [np.bincount(np.array(e.word_ids, np.int64), minlength=len(l)) for e, l in zip(encodings, lists)]
+        known = len(self.first) - 1
+        self.places.update(zip(words, range(known, known + len(words))))
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(np.concatenate(counts), dtype=np.int32)])
+        self.ids = np.concatenate([self.ids, *(np.array(e.ids, np.uint32) for e in encodings)])
+
+    def encoded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' tokens on end, and where each text begins and the last ends."""
         lists = pc.ascii_split_whitespace(texts.fill_null(""))
         words = lists.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [w for w in distinct if w not in self.places]
         if len(self.places) + len(new) > KNOWN_WORDS:
             self.forget()
             new = distinct
         if new:
             self.learn(new)
-        place = np.fromiter((self.places[w] for w in distinct), np.int64, len(distinct))[words.indices.to_numpy()]
-        counts = (self.first[1:] - self.first[:-1])[place]
-        running = np.concatenate([[0], np.cumsum(counts)])
-        source = np.arange(running[-1]) + np.repeat(self.first[place] - running[:-1], counts)
-        tokens = self.ids[source]
-        ends = running[np.asarray(lists.value_lengths()).cumsum()]
-        first = np.concatenate([[0], ends + np.arange(1, len(texts) + 1)])
-        out = np.full(first[-1], end, np.uint32)
-        out[np.arange(len(tokens)) + np.repeat(np.arange(len(texts)), np.diff(first) - 1)] = tokens
-        return out, first
+        place = np.fromiter((self.places[w] for w in distinct), np.int32, len(distinct))[words.indices.to_numpy()]
+        ends = np.asarray(lists.value_lengths()).cumsum(dtype=np.int64)
+        place = np.insert(place, ends, 0)
+        begin = self.first[place]
+        counts = self.first[place + 1] - begin
+        running = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+        source = np.arange(running[-1], dtype=np.int32) + np.repeat(begin - running[:-1], counts)
+        return self.ids[source], running[np.concatenate([[0], ends + np.arange(1, len(texts) + 1)])].astype(np.int64)
