@@ -26,16 +26,19 @@ from logscope.llm.words import chunks
 #: Given to texts without any letter.
 UNDETERMINED = "und"
 
-#: Score from which a prediction outweighs a differing label. Where a text changes
-#: between two languages, about two thirds of it are then in the predicted one.
+#: Certainty from which a prediction outweighs a differing label. In a long text that
+#: changes between two languages, about two thirds are then in the predicted one.
 CLEAR = 0.1
 
-#: Characters from which a text can outweigh its label; in shorter ones a single
-#: quoted line, such as a licence, may decide.
-LONG_ENOUGH = 200
+#: A text of so many characters counts half: a single quoted line, such as a licence,
+#: may decide a short one.
+HALF_TEXT = 300
 
-#: Below so many sampled texts a language is not known well enough to doubt its labels.
-FEW_TEXTS = 8
+#: A sample of so many characters is known half: its language's labels are hard to doubt.
+HALF_SAMPLE = 5_000
+
+#: Places of a long text from which its sample is taken.
+EXCERPTS = 10
 
 #: Characters parsed in one go; each stretch of a long text starts a new phrase.
 STRETCH = 256
@@ -49,8 +52,8 @@ def learn(
     """Sample text of each language in ``labelled``.
 
     The sample is bounded: at most ``docs`` rows per language, spread over all
-    rows by a hash of the text, and at most ``chars`` characters of each. Rows
-    without a language or without letters teach nothing.
+    rows by a hash of the text, and about ``chars`` characters of each, spread over
+    the whole text. Rows without a language or without letters teach nothing.
     """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     mark = F.xxhash64(text)
@@ -66,7 +69,7 @@ def learn(
     rows = (
         known.where(mark.isin(chosen))
         .groupBy(F.col(lang).alias("lang"), mark.alias("mark"))
-        .agg(F.min(F.substring(text, 1, chars)).alias("text"))
+        .agg(F.min(_excerpts(F.col(text), chars)).alias("text"))
         .collect()
     )
     samples: dict[str, list[str]] = {}
@@ -75,11 +78,25 @@ def learn(
     return {language: "\0".join(texts) for language, texts in samples.items()}
 
 
+def _excerpts(text: Column, chars: int) -> Column:
+    """The text, or stretches at equal distances from its start to its end, ``chars`` characters in all."""
+    each = chars // EXCERPTS
+    start = lambda i: F.floor((F.length(text) - each) * i / (EXCERPTS - 1)).cast("int") + 1
+    places = F.array(*(F.substring(text, start(i), F.lit(each)) for i in range(EXCERPTS)))
+    return F.when(F.length(text) <= chars, text).otherwise(F.array_join(places, " "))
+
+
+def certainty(score, length):
+    """How far ``score`` can be trusted for a text of ``length`` characters; numbers or columns."""
+    return score * length / (length + HALF_TEXT)
+
+
 def corrected(samples: dict[str, str]) -> dict[str, str]:
     """``samples`` with each text that is clearly in another language moved there.
 
     A text would always fit the sample that holds it, so each half of the texts
-    is judged by the other half. Languages with few texts keep theirs.
+    is judged by the other half. The less text the other half has in a language, the
+    harder it is to take one from it.
     """
     texts = {language: sample.split("\0") for language, sample in samples.items()}
     moved: dict[str, list[str]] = {language: [] for language in texts}
@@ -87,8 +104,9 @@ def corrected(samples: dict[str, str]) -> dict[str, str]:
         parser = Parser(tuple((language, "\0".join(of[1 - half :: 2])) for language, of in sorted(texts.items())))
         for language, of in sorted(texts.items()):
             names, scores = parser.judge(of[half::2])
+            known = sum(map(len, of[1 - half :: 2]))
             for text, name, score in zip(of[half::2], names, scores):
-                clear = len(of) >= FEW_TEXTS and len(text) >= LONG_ENOUGH and score >= CLEAR
+                clear = certainty(score, len(text)) * known / (known + HALF_SAMPLE) >= CLEAR
                 moved[name if clear else language].append(text)
     return {language: "\0".join(of) for language, of in moved.items() if of}
 

@@ -41,6 +41,8 @@ def judge(pages: DataFrame, rules: DataFrame, key: str, url: str, default: str =
     listed = rules.select(
         F.concat("host", "path").alias("rule"), _digest(F.col("host"), F.col("path")).alias("digest"), "verdict"
     ).select(_short(F.col("digest")).alias("short"), "*")
+    # One row for each short hash, so that no page meets two.
+    listed = listed.groupBy("short").agg(F.collect_set(F.struct("digest", "rule", "verdict")).alias("rules"))
     size = rules.agg(
         F.count("*"), F.collect_set(F.length("path")), F.collect_set(F.size(F.split("host", r"\.")))
     ).first()
@@ -59,10 +61,14 @@ def judge(pages: DataFrame, rules: DataFrame, key: str, url: str, default: str =
         .withColumn("short", _short(F.col("digest")))
         .withColumn("whole", ((F.col("suffix") == "") & (F.col("prefix") == "")).cast("long"))
     )
-    matched = expanded.join(listed.withColumnRenamed("digest", "full"), "short", "left")
-    fits = F.col("full") == F.col("digest")
+    matched = expanded.join(listed, "short", "left").withColumn(
+        "found", F.array_max(F.transform(
+            F.filter("rules", lambda r: r.digest == F.col("digest")),
+            lambda r: F.struct(F.length(r.rule).alias("length"), r.verdict.alias("verdict"), r.rule.alias("rule")),
+        ))
+    )
     judged = matched.groupBy("key", "host", "path").agg(
-        F.max(F.when(fits, F.struct(F.length("rule").alias("length"), "verdict", "rule"))).alias("best"),
+        F.max("found").alias("best"),
         F.sum("whole").alias("copies"),
     )
     return judged.select(

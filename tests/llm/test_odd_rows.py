@@ -52,6 +52,12 @@ def test_addresses_and_vectors(spark):
     pages = spark.createDataFrame([(1, None), (2, "http://B.A.org/xy?q"), (2, "http://B.A.org/xy?q")], "id long, url string")
     found = sorted(map(tuple, url_rules.judge(pages, rules, "id", "url").collect()), key=str)
     assert found == [(1, "", "", None, "allow"), *[(2, "b.a.org", "/xy", "a.org/x", "block")] * 2]
+    for extra in ([("", "", "block")], [("", "", "block")] * 2, [("", "", "block"), ("", "", "allow")]):
+        everywhere = rules.union(spark.createDataFrame(extra, rules.schema))
+        found = sorted(r.id for r in url_rules.judge(pages, everywhere, "id", "url").where("verdict = 'block'").collect())
+        assert found == [1, 2, 2]
+    assert url_rules.judge(pages.limit(0), rules, "id", "url").count() == 0
+    assert url_rules.judge(pages, rules.limit(0), "id", "url").count() == 3
     rows = spark.createDataFrame([(1, [1, 2]), (2, [3]), (3, None), (4, [])], "id long, v array<long>")
     best = top_scores.top_scores(rows, rows.where(F.col("id") == 1), "id", "v", 5).collect()
     assert [(r.id, r.score) for r in sorted(best, key=lambda r: r["rank"])] == [(2, 3), (4, 0)]
