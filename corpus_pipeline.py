@@ -27,12 +27,12 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     clearly in another one. It stays as it was if no document has one to learn from.
     """
     samples = language.corrected(language.learn(docs))
-    rows = docs.where(F.col("text").rlike(r"\p{L}")).select(F.struct("*").alias("row"), F.col("text").alias("text"))
-    judged = language.identify(rows, samples)
+    others = F.struct(*(F.col(c) for c in docs.columns if c != "text")).alias("row")
+    judged = language.identify(docs.where(F.col("text").rlike(r"\p{L}")).select(others, "text"), samples)
     found = F.nullif("lang_pred", F.lit(language.UNDETERMINED))
-    clear = (F.col("score") >= language.CLEAR) & (F.length("text") >= language.LONG_ENOUGH)
-    lang = F.when(clear, found).otherwise(F.coalesce("row.lang", found))
-    return judged.select(*(lang.alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))
+    clear = language.certainty(F.col("score"), F.length("text")) >= language.CLEAR
+    columns = {"text": F.col("text"), "lang": F.when(clear, found).otherwise(F.coalesce("row.lang", found))}
+    return judged.select(*(columns.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -70,13 +70,18 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with ``shard`` and ``slot``, along a curve through source, language and size."""
-    rows = docs.select(F.struct("*").alias("row"), "doc_id")
+    """Documents with ``shard`` and ``slot``, along a curve through source, language and size.
+
+    Columns that already have these names are replaced. Only what decides a document's
+    place is sorted; the documents themselves get theirs by an id.
+    """
+    others = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("id"), F.struct(*others).alias("row")))
     size = F.coalesce(F.octet_length("row.text"), F.lit(0))
-    dims = [sharding.label_step(F.col("row.source")), sharding.label_step(F.col("row.lang")), sharding.size_step(size)]
-    placed = sharding.shard(rows, dims, "doc_id", SHARDS)
-    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")]
-    return placed.select(*kept, "shard", "slot")
+    dims = {"source": sharding.label_step(F.col("row.source")), "lang": sharding.label_step(F.col("row.lang")), "size": sharding.size_step(size)}
+    places = rows.select("id", "row.doc_id", *(step.alias(name) for name, step in dims.items()))
+    placed = sharding.shard(places, [F.col(name) for name in dims], "doc_id", SHARDS).select("id", "shard", "slot")
+    return rows.join(sent(stored(placed)), "id").select("row.*", "shard", "slot")
 
 
 STAGES = [
