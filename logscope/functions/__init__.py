@@ -1,45 +1 @@
 """Column expressions: log grammars, time helpers, labels and ratios."""
-
-from logscope.functions.grammar import (
-    LENIENT_STATUS,
-    STRICT_CLF,
-    STRICT_FIELDS,
-    TIMESTAMP_SHAPE,
-    clf_event_time,
-    floor_to_seconds,
-    has_timestamp_shape,
-    is_strict_valid,
-    lenient_code,
-    lenient_event_time,
-    lenient_time_text,
-    second_of_day,
-    strict_code,
-    strict_parts,
-    strict_size,
-    utc_date,
-)
-from logscope.functions.labels import DEFAULT_LABELS, OTHER_CODE, default_labels
-from logscope.functions.numeric import share
-
-__all__ = [
-    "DEFAULT_LABELS",
-    "LENIENT_STATUS",
-    "OTHER_CODE",
-    "STRICT_CLF",
-    "STRICT_FIELDS",
-    "TIMESTAMP_SHAPE",
-    "clf_event_time",
-    "default_labels",
-    "floor_to_seconds",
-    "has_timestamp_shape",
-    "is_strict_valid",
-    "lenient_code",
-    "lenient_event_time",
-    "lenient_time_text",
-    "second_of_day",
-    "share",
-    "strict_code",
-    "strict_parts",
-    "strict_size",
-    "utc_date",
-]

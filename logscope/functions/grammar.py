@@ -76,17 +76,6 @@ def unpack_fields(packed: Column | str, value: Column | str) -> Column:
     return F.when(p != F.make_valid_utf8(_col(value)), F.split(p, _SEP))
 
 
-def strict_parts(value: Column | str) -> Column:
-    """Array of the nine strict groups, or NULL when the line is not valid.
-
-    A single expression for ad-hoc use. In a pipeline prefer computing
-    ``packed_fields`` in one projection and ``unpack_fields`` in the next:
-    Spark then keeps the packed string as a column and runs the regex once,
-    where this form may run it twice.
-    """
-    return unpack_fields(packed_fields(value), value)
-
-
 def is_strict_valid(value: Column | str) -> Column:
     """True when the whole line is one strict Common Log Format request."""
     return F.coalesce(_col(value).rlike(STRICT_CLF), F.lit(False))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from logscope.functions.labels import OTHER_CODE, default_labels
 from logscope.functions.numeric import share
 from logscope.operators.counts import count_valid_by, top_k
-from logscope.operators.parse import with_strict_fields
 
 REPORT_COLUMNS = ("code", "count", "description", "frequence")
 
@@ -72,25 +71,19 @@ def sorted_for_display(report: DataFrame) -> DataFrame:
     return report.orderBy(F.col("count").desc(), F.col("code").asc())
 
 
-def shared_parse(lines: DataFrame, value: str = "value") -> DataFrame:
-    """The strict ``code`` and ``ip`` of every line, kept for several reports.
+def shared_counts(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Valid lines per client and status, kept for several reports.
 
-    When more than one report reads the same log, parsing once and keeping
-    the two short columns (memory, spilling to disk) saves a regex pass per
-    report. Rejected lines stay, with NULL fields, so each report still
-    counts only valid ones. Call ``unpersist()`` when the reports are written.
+    One scan and one aggregate serve both the status report and the client ranking;
+    what is kept has a row per client and status, not one per line. Call
+    ``unpersist()`` when the reports are written.
     """
-    from pyspark import StorageLevel
+    return count_valid_by(lines, ["ip", "code"], value=value).persist()
 
-    parsed = with_strict_fields(lines.select(value), value).select("code", "ip")
-    return parsed.persist(StorageLevel.MEMORY_AND_DISK)
 
-
-def reports_from_parsed(parsed: DataFrame, labels: DataFrame | None = None, k: int = 10):
-    """Status report and top-``k`` clients from a ``shared_parse`` frame."""
+def reports_from_counts(counts: DataFrame, labels: DataFrame | None = None, k: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Status report and top-``k`` clients, both rolled up from ``shared_counts``."""
     if labels is None:
-        labels = default_labels(parsed.sparkSession)
-    valid = F.col("code").isNotNull()
-    code_counts = parsed.groupBy("code").agg(F.count_if(valid).alias("count")).where(F.col("count") > 0)
-    ip_counts = parsed.groupBy("ip").agg(F.count_if(valid).alias("count")).where(F.col("count") > 0)
-    return status_report(code_counts, labels), top_k(ip_counts, "ip", k)
+        labels = default_labels(counts.sparkSession)
+    by_code, by_ip = (counts.groupBy(key).agg(F.sum("count").alias("count")) for key in ("code", "ip"))
+    return status_report(by_code, labels), top_k(by_ip, "ip", k)

@@ -1,12 +1,9 @@
 """Streaming jobs run over a recorded feed.
 
-Each job replays a stored table into a file stream in its recorded order:
-the live feed by arrival (``received_at``, then ``seq``) in slices of
-``slice_seconds`` of arrival time, the stored log by (file, line) in blocks of
-lines. After each slice lands, the stream processes it as one micro-batch and
-stops (``availableNow``); the next run resumes from the checkpoint. So every
-slice exercises a stop and a restart, and micro-batch boundaries follow the
-feed's order exactly as on a live feed.
+Each job replays a stored table into a file stream in its recorded order: the live
+feed by arrival (``received_at``, then ``seq``), the stored log by file and line. One
+query runs through the whole table in a fixed number of micro-batches
+(``availableNow``), so late lines meet a watermark as they would on the live feed.
 
 All inputs, checkpoints and results live in a new folder under the session's
 ``spark.checkpoint.dir``.
@@ -14,16 +11,13 @@ All inputs, checkpoints and results live in a new folder under the session's
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from logscope.session import fresh_folder
 from logscope.sinks import read_upserted
-from logscope.sources.replay import arrival_slice, line_block, replay, stage
+from logscope.sources.replay import MICRO_BATCHES, Recording
 from logscope.sources.tables import (
     ACCESS_LOG,
-    ACCESS_LOG_SCHEMA,
     LIVE_LOG,
     LIVE_LOG_SCHEMA,
     read_access_log,
@@ -32,136 +26,74 @@ from logscope.sources.tables import (
 )
 from logscope.streaming.error_windows import WINDOW_SCHEMA, start_error_windows
 from logscope.streaming.quarantine import start_quarantine
-from logscope.streaming.running_reports import TOP_SCHEMA, start_status_counts, start_top_ips
-
-# Arrival time covered by one replayed micro-batch of the live feed.
-LIVE_SLICE_SECONDS = 2 * 3600
-# Stored-log lines per replayed micro-batch.
-LINES_PER_SLICE = 50_000
-
-
-class _Replay:
-    """Staged slices of a table and the folder its stream reads."""
-
-    def __init__(self, spark: SparkSession, name: str, schema: str):
-        self.spark = spark
-        self.folder = fresh_folder(spark, name)
-        self.staging = f"{self.folder}/staged"
-        self.landing = f"{self.folder}/landing"
-        self.schema = schema
-        self.slices: list[tuple] = []
-        self.names: list[str] = []
-
-    def stage(self, df: DataFrame, slice_cols: dict) -> _Replay:
-        self.names = list(slice_cols)
-        self.slices = stage(df, slice_cols, self.staging)
-        return self
-
-    def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self.schema).parquet(self.landing)
+from logscope.streaming.running_reports import REPORT_SCHEMA, read_top, start_status_counts, start_top_ips
 
-    def run(self, after_each: Callable[[tuple], None], slices: list[tuple] | None = None) -> None:
-        keys = self.slices if slices is None else slices
-        replay(self.spark, self.staging, keys, self.landing, after_each, self.names)
 
-
-def _live_replay(spark: SparkSession, tables_dir: str, name: str, slice_seconds: int) -> _Replay:
+def _live_feed(spark: SparkSession, tables_dir: str, name: str, micro_batches: int) -> Recording:
     live = read_live_log(spark, table_path(tables_dir, LIVE_LOG))
-    return _Replay(spark, name, LIVE_LOG_SCHEMA).stage(
-        live, {"slice": arrival_slice("received_at", slice_seconds)}
-    )
-
-
-def _client_state_partitions(spark: SparkSession) -> int:
-    """State partitions for per-client counters, which grow with the traffic."""
-    return spark.sparkContext.defaultParallelism
-
-
-def _windows_over(feed: _Replay, target: str, checkpoint: str, slices: list[tuple] | None = None,
-                  reset_first: bool = True) -> None:
-    first = [reset_first]
-
-    def process(_slice: tuple) -> None:
-        query = start_error_windows(feed.stream(), target, checkpoint, reset=first[0], once=True)
-        query.awaitTermination()
-        first[0] = False
+    return Recording(live, ["received_at", "seq"], fresh_folder(spark, name), micro_batches)
 
-    feed.run(process, slices)
 
-
-def error_windows_stream(spark: SparkSession, tables_dir: str, slice_seconds: int = LIVE_SLICE_SECONDS) -> DataFrame:
+def error_windows_stream(spark: SparkSession, tables_dir: str, micro_batches: int = MICRO_BATCHES) -> DataFrame:
     """Live 404/500 counts per 10-second window with one minute of lateness, upserted.
 
     Starts from an empty target and checkpoint; returns the final table.
     """
-    feed = _live_replay(spark, tables_dir, "error_windows_stream", slice_seconds)
-    target, checkpoint = f"{feed.folder}/stream_errors", f"{feed.folder}/checkpoint"
-    _windows_over(feed, target, checkpoint)
-    return read_upserted(spark, target, WINDOW_SCHEMA)
+    feed = _live_feed(spark, tables_dir, "error_windows_stream", micro_batches)
+    return _error_windows(feed, [1.0])
 
 
-def error_windows_restart(spark: SparkSession, tables_dir: str, slice_seconds: int = LIVE_SLICE_SECONDS) -> DataFrame:
+def error_windows_restart(spark: SparkSession, tables_dir: str, micro_batches: int = MICRO_BATCHES) -> DataFrame:
     """The live error count run as two jobs: the second resumes from the first's checkpoint.
 
     The first job starts from scratch and handles the first half of the feed;
     the second keeps the target and the checkpoint and handles the rest.
     """
-    feed = _live_replay(spark, tables_dir, "error_windows_restart", slice_seconds)
-    target, checkpoint = f"{feed.folder}/stream_errors", f"{feed.folder}/checkpoint"
-    half = (len(feed.slices) + 1) // 2
-    _windows_over(feed, target, checkpoint, feed.slices[:half], reset_first=True)
-    _windows_over(feed, target, checkpoint, feed.slices[half:], reset_first=False)
-    if len(feed.slices) == 1:  # nothing is left for the second job, which resumes all the same
-        start_error_windows(feed.stream(), target, checkpoint, reset=False, once=True).awaitTermination()
-    return read_upserted(spark, target, WINDOW_SCHEMA)
+    feed = _live_feed(spark, tables_dir, "error_windows_restart", micro_batches)
+    return _error_windows(feed, [0.5, 1.0])
 
 
-def error_windows_replay(spark: SparkSession, tables_dir: str, lines_per_slice: int = LINES_PER_SLICE) -> DataFrame:
+def error_windows_replay(spark: SparkSession, tables_dir: str, micro_batches: int = MICRO_BATCHES) -> DataFrame:
     """The live error count over the stored log fed in (file, line) order."""
     log = read_access_log(spark, table_path(tables_dir, ACCESS_LOG))
-    feed = _Replay(spark, "error_windows_replay", ACCESS_LOG_SCHEMA).stage(
-        log, {"slice_file": "file_name", "slice_block": line_block("line_no", lines_per_slice)}
-    )
-    target, checkpoint = f"{feed.folder}/stream_errors", f"{feed.folder}/checkpoint"
-    _windows_over(feed, target, checkpoint)
-    return read_upserted(spark, target, WINDOW_SCHEMA)
+    return _error_windows(Recording(log, ["file_name", "line_no"], fresh_folder(spark, "error_windows_replay"), micro_batches), [1.0])
 
 
-def status_counts_stream(spark: SparkSession, tables_dir: str, slice_seconds: int = LIVE_SLICE_SECONDS) -> DataFrame:
-    """Running count, label and share of each status over the live feed; final report."""
-    feed = _live_replay(spark, tables_dir, "status_counts_stream", slice_seconds)
-    target, checkpoint = f"{feed.folder}/stream_http_codes", f"{feed.folder}/checkpoint"
+def _error_windows(feed: Recording, shares: list[float]) -> DataFrame:
+    """The error count over the feed, with a new query for each share of what is still waiting."""
+    target, checkpoint = f"{feed.folder}/stream_errors", f"{feed.folder}/checkpoint"
+    for i, share in enumerate(shares):
+        feed.release(share)
+        start_error_windows(feed.stream(), target, checkpoint, reset=i == 0, once=True).awaitTermination()
+    return read_upserted(feed.spark, target, WINDOW_SCHEMA)
 
-    def process(_slice: tuple) -> None:
-        start_status_counts(feed.stream(), target, checkpoint, once=True).awaitTermination()
 
-    feed.run(process)
-    return spark.read.parquet(target)
+def status_counts_stream(spark: SparkSession, tables_dir: str, micro_batches: int = MICRO_BATCHES) -> DataFrame:
+    """Running count, label and share of each status over the live feed; final report."""
+    feed = _live_feed(spark, tables_dir, "status_counts_stream", micro_batches)
+    feed.release()
+    target = f"{feed.folder}/stream_http_codes"
+    start_status_counts(feed.stream(), target, f"{feed.folder}/checkpoint", reset=True, once=True).awaitTermination()
+    return spark.read.schema(REPORT_SCHEMA).parquet(target)
 
 
-def top_ips_stream(spark: SparkSession, tables_dir: str, slice_seconds: int = LIVE_SLICE_SECONDS) -> DataFrame:
+def top_ips_stream(spark: SparkSession, tables_dir: str, micro_batches: int = MICRO_BATCHES) -> DataFrame:
     """Running top ten client addresses over the live feed; the final top ten."""
-    feed = _live_replay(spark, tables_dir, "top_ips_stream", slice_seconds)
-    target, checkpoint = f"{feed.folder}/stream_top_ips", f"{feed.folder}/checkpoint"
-
-    def process(_slice: tuple) -> None:
-        start_top_ips(
-            feed.stream(), target, checkpoint, once=True, state_partitions=_client_state_partitions(spark)
-        ).awaitTermination()
-
-    feed.run(process)
-    return spark.read.schema(TOP_SCHEMA).parquet(target)
-
-
-def malformed_stream_quarantine(
-    spark: SparkSession, tables_dir: str, slice_seconds: int = LIVE_SLICE_SECONDS
-) -> DataFrame:
+    feed = _live_feed(spark, tables_dir, "top_ips_stream", micro_batches)
+    feed.release()
+    target = f"{feed.folder}/stream_top_ips"
+    # One counter per client, which grows with the traffic.
+    counters = spark.sparkContext.defaultParallelism
+    start_top_ips(
+        feed.stream(), target, f"{feed.folder}/checkpoint", reset=True, once=True, state_partitions=counters
+    ).awaitTermination()
+    return read_top(spark, target)
+
+
+def malformed_stream_quarantine(spark: SparkSession, tables_dir: str, micro_batches: int = MICRO_BATCHES) -> DataFrame:
     """Live lines failing the strict grammar, appended exactly once to a quarantine table."""
-    feed = _live_replay(spark, tables_dir, "malformed_stream_quarantine", slice_seconds)
-    target, checkpoint = f"{feed.folder}/quarantine", f"{feed.folder}/checkpoint"
-
-    def process(_slice: tuple) -> None:
-        start_quarantine(feed.stream(), target, checkpoint, once=True).awaitTermination()
-
-    feed.run(process)
-    return spark.read.parquet(target)
+    feed = _live_feed(spark, tables_dir, "malformed_stream_quarantine", micro_batches)
+    feed.release()
+    target = f"{feed.folder}/quarantine"
+    start_quarantine(feed.stream(), target, f"{feed.folder}/checkpoint", once=True).awaitTermination()
+    return spark.read.schema(LIVE_LOG_SCHEMA).parquet(target)

@@ -3,12 +3,12 @@
 from logscope.sinks.writers import (
     mongodb_upsert_options,
     overwrite,
-    path_exists,
     read_upserted,
     reset,
     reset_upserted,
     show_sorted,
     upsert,
 )
+from logscope.sinks.versions import VersionedTable
 
-__all__ = ["mongodb_upsert_options", "overwrite", "path_exists", "read_upserted", "reset", "reset_upserted", "show_sorted", "upsert"]
+__all__ = ["VersionedTable", "mongodb_upsert_options", "overwrite", "read_upserted", "reset", "reset_upserted", "show_sorted", "upsert"]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logscope.functions.literals import literal_rows
+from logscope.sinks.versions import VersionedTable
 
 
 def overwrite(df: DataFrame, path: str | None = None, fmt: str = "parquet", options: dict | None = None) -> None:
@@ -40,26 +41,17 @@ def mongodb_upsert_options(collection: str, keys: Sequence[str]) -> dict:
 
 
 def upsert(
-    batch: DataFrame,
-    path: str | None,
-    keys: Sequence[str],
-    fmt: str = "parquet",
-    options: dict | None = None,
-    partition_col: str = "window_hour",
-    partition_of: str = "start_time",
+    batch: DataFrame, path: str | None, keys: Sequence[str], fmt: str = "parquet", options: dict | None = None,
+    table: VersionedTable | None = None,
 ) -> None:
     """Inserts ``batch`` rows, replacing stored rows with the same ``keys``.
 
-    For a keyed store (``fmt="mongodb"``) this is one append in replace mode.
-    For files the table is partitioned by the hour of ``partition_of``
-    (hours since the epoch, UTC): only the hours the batch touches are read,
-    their rows with keys in the batch are dropped, the batch is added, and
-    just those hours are rewritten (dynamic partition overwrite). A live
-    stream's batch touches the current hour and, through late rows, at most
-    the few before it, so the work per batch stays bounded however long the
-    stream runs. Running the same batch twice gives the same table, which
-    makes a replayed micro-batch harmless. It assumes a single writer per
-    table.
+    For a keyed store (``fmt="mongodb"``) this is one append in replace mode. For
+    files it makes a new version of the table at ``path``, split by the UTC hour of
+    ``start_time``: only the hours that the batch touches are read and written again,
+    so the work per micro-batch stays bounded however long a stream runs. Running the
+    same batch twice gives the same table. Pass the same ``table`` for each batch of a
+    stream, so that it can clear away the versions it has replaced.
     """
     if fmt != "parquet":
         opts = dict(options or {})
@@ -68,55 +60,25 @@ def upsert(
         writer = batch.write.format(fmt).mode("append").options(**opts)
         writer.save(path) if path is not None else writer.save()
         return
-    spark = batch.sparkSession
-    staged = batch.withColumn(partition_col, F.floor(F.unix_seconds(partition_of) / 3600))
-    if not path_exists(spark, path):
-        staged.write.mode("append").partitionBy(partition_col).parquet(path)
-        return
-    touched = staged.select(partition_col).distinct()
-    stored = spark.read.schema(staged.schema).parquet(path)
-    stored = stored.join(F.broadcast(touched), partition_col, "left_semi")
-    kept = stored.join(staged.select(*keys), list(keys), "left_anti")
-    # A dynamic overwrite writes to a staging folder and swaps the touched
-    # hours in only when every task has finished, so the tasks can still read
-    # the files they are replacing (a retried task finds them too).
-    merged = kept.unionByName(staged)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    table = table or VersionedTable(batch.sparkSession, path, batch.schema)
+    table.upsert(batch, keys, F.floor(F.unix_seconds("start_time") / 3600))
 
 
 def reset_upserted(
-    spark: SparkSession, schema: StructType, path: str | None, fmt: str = "parquet",
-    options: dict | None = None, partition_col: str = "window_hour",
+    spark: SparkSession, schema: StructType, path: str | None, fmt: str = "parquet", options: dict | None = None
 ) -> None:
-    """Empties an upserted table (every partition), keeping its layout."""
+    """Empties an upserted table; the files of earlier versions stay."""
     if fmt != "parquet":
         reset(spark, schema, path, fmt, options)
         return
-    empty = literal_rows(spark, [], schema).withColumn(partition_col, F.lit(None).cast("long"))
-    empty.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(path)
+    VersionedTable(spark, path, schema).replace(literal_rows(spark, [], schema))
 
 
-def read_upserted(
-    spark: SparkSession, path: str, schema: StructType, partition_col: str = "window_hour"
-) -> DataFrame:
-    """An upserted Parquet table, without its partition column."""
-    full = StructType(list(schema.fields)).add(partition_col, "long")
-    return spark.read.schema(full).parquet(path).drop(partition_col)
+def read_upserted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest version of an upserted Parquet table."""
+    return VersionedTable(spark, path, schema).read()
 
 
 def show_sorted(df: DataFrame, *order, n: int = 1000) -> None:
     """Prints ``df`` sorted by ``order``, untruncated; by default as many rows as there are three-digit codes."""
     df.orderBy(*order).show(n, truncate=False)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)

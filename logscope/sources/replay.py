@@ -1,76 +1,56 @@
-"""Feed a stored table to a file stream in a given order, one slice at a time.
+"""A stored table as the input of a stream, in a given order and at a limited rate.
 
-A stored log (or a recorded live feed) becomes a stream input by splitting it
-into ordered *slices*, for instance one per hour of arrival time or one per
-block of lines of a file. The table is written once, partitioned by slice
-number; each slice is then *landed* in the folder a file stream watches, and
-the stream processes it before the next one lands. Because every micro-batch
-holds whole slices, batch boundaries follow the feed's order, which is what
-makes watermark-based lateness behave as it would on the live feed.
-
-Slice keys are the only thing the Spark driver handles: one per micro-batch,
-never a row of data.
+The table is written once, sorted over all its files; each file gets a modification
+time one second after the one before, and a file stream takes them by time. The
+stream reads a fixed share of the files in each micro-batch, so a single running query
+works through the table in as many micro-batches however large it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-SLICE = "slice"
-
+import math
+import time
+from collections.abc import Sequence
 
-def arrival_slice(ts: Column | str, seconds: int) -> Column:
-    """Slice number of an arrival time: its epoch-aligned ``seconds``-long interval."""
-    col = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_seconds(col) / F.lit(seconds)).cast("long")
+from pyspark.sql import DataFrame, SparkSession
 
+from logscope.sinks.versions import file_system
 
-def line_block(line_col: str = "line_no", lines_per_slice: int = 50_000) -> Column:
-    """Block number of a line within its file: ``line_no div lines_per_slice``."""
-    return F.floor(F.col(line_col) / F.lit(lines_per_slice)).cast("long")
+#: Micro-batches that a table is dealt to.
+MICRO_BATCHES = 8
 
 
-def stage(df: DataFrame, slice_cols: Mapping[str, Column | str], staging_path: str) -> list[tuple]:
-    """Writes ``df`` partitioned by the slice columns; returns the slice keys in order.
+class Recording:
+    """A table ready to be fed to streams from ``folder``, which must be new.
 
-    ``slice_cols`` maps partition-column names to expressions, e.g.
-    ``{"slice": arrival_slice("received_at", 3600)}`` or
-    ``{"slice_file": "file_name", "slice_block": line_block()}``; slices are
-    replayed in ascending order of those columns. Copies of a row share its
-    slice, so they stay adjacent.
+    ``release`` makes files visible to the stream: all of them, or a part first so that
+    a job can be stopped and resumed in between.
     """
-    names = list(slice_cols)
-    keyed = df.select(
-        "*", *[(F.col(c) if isinstance(c, str) else c).alias(n) for n, c in slice_cols.items()]
-    )
-    keyed.write.mode("overwrite").partitionBy(*names).parquet(staging_path)
-    spark = df.sparkSession
-    keys = spark.read.parquet(staging_path).select(*names).distinct().orderBy(*names)
-    return [tuple(r) for r in keys.collect()]
-
-
-def land(spark: SparkSession, staging_path: str, key: tuple, landing_path: str,
-         names: Sequence[str] = (SLICE,)) -> None:
-    """Appends one staged slice to the folder a file stream reads."""
-    condition = F.lit(True)
-    for n, v in zip(names, key):
-        condition = condition & (F.col(n) == F.lit(v))
-    staged = spark.read.parquet(staging_path).where(condition).drop(*names)
-    staged.write.mode("append").parquet(landing_path)
-
 
-def replay(
-    spark: SparkSession,
-    staging_path: str,
-    keys: Iterable[tuple],
-    landing_path: str,
-    after_each: Callable[[tuple], None],
-    names: Sequence[str] = (SLICE,),
-) -> None:
-    """Lands the slices in order, calling ``after_each(key)`` once each has landed."""
-    for key in keys:
-        land(spark, staging_path, key, landing_path, names)
-        after_each(key)
+    def __init__(self, table: DataFrame, order: Sequence[str], folder: str, micro_batches: int = MICRO_BATCHES):
+        self.spark: SparkSession = table.sparkSession
+        self.schema = table.schema
+        self.folder = folder
+        self.per_batch = math.ceil(int(self.spark.conf.get("spark.sql.shuffle.partitions")) / micro_batches)
+        ranged = table.repartitionByRange(self.per_batch * micro_batches, *order)
+        ranged.sortWithinPartitions(*order).write.parquet(f"{folder}/recorded")
+        fs, recorded = file_system(self.spark, f"{folder}/recorded")
+        fs.mkdirs(file_system(self.spark, f"{folder}/landing")[1])
+        # Spark numbers the files by partition, so their names follow the order.
+        self.waiting = sorted(n for s in fs.listStatus(recorded) if (n := s.getPath().getName()).startswith("part-"))
+        self.clock = int(time.time() * 1000) - 1000 * len(self.waiting)
+
+    def release(self, share: float = 1.0) -> None:
+        """Moves this share of the waiting files, rounded up, to where the stream reads them."""
+        count = math.ceil(len(self.waiting) * share)
+        for name in self.waiting[:count]:
+            fs, source = file_system(self.spark, f"{self.folder}/recorded/{name}")
+            self.clock += 1000
+            fs.setTimes(source, self.clock, -1)
+            fs.rename(source, file_system(self.spark, f"{self.folder}/landing/{name}")[1])
+        self.waiting = self.waiting[count:]
+
+    def stream(self) -> DataFrame:
+        """The released rows as a stream, micro-batch after micro-batch in the recorded order."""
+        reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.per_batch)
+        return reader.parquet(f"{self.folder}/landing")

@@ -10,18 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-_PREFIX = "gen-"
-
+from logscope.sinks.versions import file_system
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+_PREFIX = "gen-"
 
 
 def generations(spark: SparkSession, base: str) -> list[int]:
     """Existing generation numbers under ``base``, ascending."""
-    fs, hbase = _fs(spark, base)
+    fs, hbase = file_system(spark, base)
     if not fs.exists(hbase):
         return []
     found = []

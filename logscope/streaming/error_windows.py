@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from logscope.operators.parse import ERROR_CODES, error_events
 from logscope.operators.timeseries import window_counts
-from logscope.sinks import reset_upserted, upsert
+from logscope.sinks import VersionedTable, reset_upserted, upsert
 from logscope.streaming.checkpoints import checkpoint_location
 from logscope.streaming.runner import start_stream
 
@@ -58,6 +58,7 @@ def upsert_each_batch(
     target: str | None, fmt: str = "parquet", options: dict | None = None, show: bool = False
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer: skips empty batches, shows and upserts the rest by window key."""
+    tables: list[VersionedTable] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -67,7 +68,9 @@ def upsert_each_batch(
             ordered = batch.orderBy(F.col("start_time").asc(), F.col("code").asc())
             if show:
                 ordered.show(max(1, ordered.count()), truncate=False)
-            upsert(ordered, target, WINDOW_KEYS, fmt, options)
+            if fmt == "parquet" and not tables:
+                tables.append(VersionedTable(batch.sparkSession, target, WINDOW_SCHEMA))
+            upsert(ordered, target, WINDOW_KEYS, fmt, options, *tables)
         finally:
             batch.unpersist()
 

@@ -30,13 +30,3 @@ def start_stream(
         return writer.start()
     finally:
         spark.conf.set(_SHUFFLE_PARTITIONS, previous)
-
-
-def run_once(writer: DataStreamWriter, state_partitions: int | None = None,
-             spark: SparkSession | None = None) -> None:
-    """Processes everything available to ``writer``'s query and waits until it stops."""
-    query = start_stream(writer, once=True, state_partitions=state_partitions, spark=spark)
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise error

@@ -8,28 +8,38 @@ one counter per address, which grows with the traffic; it emits only the
 addresses a micro-batch changed (update mode). Counts only grow, so the new
 top ``k`` is always among the previous top ``k`` and the changed addresses:
 an unchanged address outside the old top ``k`` still trails all of its
-members. The sink therefore merges at most ``k`` stored rows with the batch.
+members. The sink therefore merges at most ``k`` stored rows with the batch, and
+switches to the new top ``k`` in one step, as the next batch builds on it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from logscope.functions.labels import default_labels
 from logscope.functions.literals import literal_rows
 from logscope.operators.counts import top_k
 from logscope.operators.parse import with_strict_fields
 from logscope.operators.reports import status_report
-from logscope.sinks import overwrite, path_exists
+from logscope.sinks import VersionedTable, overwrite
+from logscope.sinks import reset as emptied
 from logscope.streaming.checkpoints import checkpoint_location
 from logscope.streaming.runner import start_stream
 
 TOP_SCHEMA = StructType([StructField("ip", StringType()), StructField("count", LongType())])
+REPORT_SCHEMA = StructType(
+    [
+        StructField("code", IntegerType()),
+        StructField("count", LongType()),
+        StructField("description", StringType()),
+        StructField("frequence", DoubleType()),
+    ]
+)
 # One counter per three-digit status code at most.
 STATUS_STATE_PARTITIONS = 2
 
@@ -60,23 +70,25 @@ def replace_with_report(
     return write
 
 
-def replace_with_top(
-    target: str, k: int = 10, fmt: str = "parquet", options: dict | None = None
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer keeping the target equal to the running top ``k``."""
+def replace_with_top(target: str, k: int = 10) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer keeping the versioned table at ``target`` equal to the running top ``k``."""
+    tables: list[VersionedTable] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # At most k rows: the previous top k, read before it is replaced.
-        previous = spark.read.schema(TOP_SCHEMA).parquet(target).collect() if path_exists(spark, target) else []
-        candidates = batch.select("ip", "count").unionByName(literal_rows(spark, previous, TOP_SCHEMA))
+        if not tables:
+            tables.append(VersionedTable(batch.sparkSession, target, TOP_SCHEMA))
+        candidates = batch.select("ip", "count").unionByName(tables[0].read())
         latest = candidates.groupBy("ip").agg(F.max("count").alias("count"))
-        top = top_k(latest, "ip", k).collect()
-        overwrite(literal_rows(spark, top, TOP_SCHEMA), target, fmt, options)
+        tables[0].replace(top_k(latest, "ip", k))
 
     return write
 
 
+def read_top(spark: SparkSession, target: str) -> DataFrame:
+    """The current top clients: ``ip`` and ``count``."""
+    return VersionedTable(spark, target, TOP_SCHEMA).read()
+
+
 def start_status_counts(
     lines: DataFrame, target: str | None, checkpoint_base: str, labels: DataFrame | None = None,
     fmt: str = "parquet", options: dict | None = None, reset: bool = False, once: bool = False,
@@ -84,6 +96,8 @@ def start_status_counts(
 ) -> StreamingQuery:
     """Starts the running status report; the target always holds the full report."""
     spark = lines.sparkSession
+    if reset:
+        emptied(spark, REPORT_SCHEMA, target, fmt, options)
     writer = (
         status_count_stream(lines).writeStream.outputMode("complete")
         .foreachBatch(replace_with_report(target, labels, fmt, options))
@@ -99,7 +113,7 @@ def start_top_ips(
     """Starts the running top-``k`` client report; the target holds the current top ``k``."""
     spark = lines.sparkSession
     if reset:
-        overwrite(literal_rows(spark, [], TOP_SCHEMA), target)
+        VersionedTable(spark, target, TOP_SCHEMA).replace(literal_rows(spark, [], TOP_SCHEMA))
     writer = (
         ip_count_stream(lines).writeStream.outputMode("update")
         .foreachBatch(replace_with_top(target, k))

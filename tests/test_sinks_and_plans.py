@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from logscope.plans import batch
-from logscope.sinks import mongodb_upsert_options, overwrite, read_upserted, reset_upserted, upsert
-from logscope.sources.replay import arrival_slice, land, line_block, stage
+from logscope.sinks import VersionedTable, mongodb_upsert_options, overwrite, read_upserted, reset_upserted, upsert, versions
+from logscope.sources.replay import Recording
 from logscope.streaming.error_windows import WINDOW_SCHEMA
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas",
@@ -60,29 +61,60 @@ def test_mongodb_options_replace_by_key():
         "collection": "stream_errors", "operationType": "replace", "idFieldList": "start_time,end_time,code"}
 
 
-def test_staged_slices_keep_arrival_order(spark, scratch):
-    base = dt.datetime(2025, 2, 8, 0, 0, 0)
-    rows = [(i, base + dt.timedelta(minutes=17 * i), f"line {i}") for i in range(20)]
-    df = spark.createDataFrame(rows, "seq long, received_at timestamp, value string")
-    slices = stage(df, {"slice": arrival_slice("received_at", 3600)}, f"{scratch}/staged")
-    assert slices == sorted(slices) and len(slices) == len({(17 * i) // 60 for i in range(20)})
-    staged = spark.read.parquet(f"{scratch}/staged")
-    per_slice = staged.groupBy("slice").agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi"))
-    bounds = sorted((r.slice, r.lo, r.hi) for r in per_slice.collect())
-    assert all(a[2] < b[1] for a, b in zip(bounds, bounds[1:]))
-
-
-def test_line_blocks_follow_file_then_line_and_keep_copies_together(spark, scratch):
-    rows = [("b", 1, "x"), ("a", 3, "y"), ("a", 1, "z"), ("a", 1, "z"), ("b", 5, "w")]
-    df = spark.createDataFrame(rows, "file_name string, line_no long, value string")
-    names = ["slice_file", "slice_block"]
-    keys = stage(df, {"slice_file": "file_name", "slice_block": line_block("line_no", 2)}, f"{scratch}/staged")
-    assert keys == [("a", 0), ("a", 1), ("b", 0), ("b", 2)]
-    landed = []
-    for key in keys:
-        land(spark, f"{scratch}/staged", key, f"{scratch}/landing/{len(landed)}", names)
-        landed.append(sorted((r.file_name, r.line_no) for r in spark.read.parquet(f"{scratch}/landing/{len(landed)}").collect()))
-    assert landed == [[("a", 1), ("a", 1)], [("a", 3)], [("b", 1)], [("b", 5)]]
+def test_upsert_reads_only_the_hours_it_touches(spark, scratch, monkeypatch):
+    table = VersionedTable(spark, f"{scratch}/t", WINDOW_SCHEMA)
+    hour = F.floor(F.unix_seconds("start_time") / 3600)
+    keys = ["start_time", "end_time", "code"]
+    table.upsert(windows(spark, [(h, 0, 0, "404", h) for h in range(6)]), keys, hour)
+    read = []
+    rows_of = table._rows
+    monkeypatch.setattr(table, "_rows", lambda parts: read.append(rows_of(parts)) or read[-1])
+    table.upsert(windows(spark, [(4, 0, 0, "404", 9), (4, 0, 10, "404", 1)]), keys, hour)
+    (four,) = {f for frame in read for f in frame.inputFiles()}
+    assert f"{int(dt.datetime(2025, 2, 8, 4, tzinfo=dt.timezone.utc).timestamp()) // 3600}/" in four
+    assert sorted(as_dict(table.read()).values()) == [0, 1, 1, 2, 3, 5, 9]
+
+
+def test_a_job_lost_while_writing_changes_nothing(spark, scratch, monkeypatch):
+    table = VersionedTable(spark, f"{scratch}/t", WINDOW_SCHEMA)
+    table.replace(windows(spark, [(9, 0, 0, "404", 1)]))
+    before = as_dict(table.read())
+    for write in (table.replace, table.append):
+        with monkeypatch.context() as lost:
+            lost.setattr(table, "_publish", lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                write(windows(spark, [(9, 0, 0, "404", 7)]))
+        assert as_dict(table.read()) == before
+    table.append(windows(spark, [(9, 0, 0, "500", 2)]))
+    assert sorted(as_dict(VersionedTable(spark, f"{scratch}/t", WINDOW_SCHEMA).read()).values()) == [1, 2]
+
+
+def test_a_writer_clears_only_its_own_old_versions(spark, scratch, monkeypatch):
+    monkeypatch.setattr(versions, "KEPT_VERSIONS", 2)
+    folder = f"{scratch}/t"
+    VersionedTable(spark, folder, WINDOW_SCHEMA).replace(windows(spark, [(9, 0, 0, "404", 0)]))
+    (earlier,) = os.listdir(f"{folder}/data")
+    table = VersionedTable(spark, folder, WINDOW_SCHEMA)
+    for n in range(6):
+        table.replace(windows(spark, [(9, 0, 0, "404", n)]))
+    assert list(as_dict(table.read()).values()) == [5]
+    left = os.listdir(f"{folder}/data")
+    assert earlier in left and len(left) <= 4
+
+
+def test_recordings_keep_the_order(spark, scratch):
+    rows = [("b", 1, "x"), ("a", 3, "y"), ("a", 1, "z"), ("a", 1, "z"), ("b", 5, "w")] + [("c", i, "v") for i in range(50)]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, value string").repartition(5)
+    feed = Recording(df, ["file_name", "line_no"], f"{scratch}/feed", micro_batches=8)
+    seen = []
+    for share in (0.5, 1.0):
+        feed.release(share)
+        query = feed.stream().writeStream.foreachBatch(
+            lambda batch, _: seen.append([tuple(r) for r in batch.select("file_name", "line_no").collect()])
+        ).option("checkpointLocation", f"{scratch}/progress").trigger(availableNow=True).start()
+        query.awaitTermination()
+    batches = [sorted(b) for b in seen if b]
+    assert len(batches) > 4 and sum(batches, []) == sorted((f, n) for f, n, _ in rows)
 
 
 @pytest.mark.parametrize("name", ["http_code_report", "top_ips", "count_by_ip", "parse_clf", "late_error_rows",

@@ -1,4 +1,4 @@
-"""Text and socket sources, the shared parse, and the command-line jobs."""
+"""Text and socket sources, the shared counts, and the command-line jobs."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import os
 from logscope import jobs
 from logscope.operators import counts, reports
 from logscope.sources import read_text_log, socket_lines
+from logscope.sources.tables import LIVE_LOG_SCHEMA
+from logscope.streaming.running_reports import read_top
 
 STAMP = "[02/Feb/2025:15:19:50 +0000]"
 # Made-up raw log lines, written as plain text files by the tests.
@@ -41,15 +43,15 @@ def test_socket_source_is_a_lazy_stream(spark):
     assert lines.isStreaming and lines.columns == ["value"]
 
 
-def test_shared_parse_feeds_both_reports(spark):
+def test_shared_counts_feed_both_reports(spark):
     lines = spark.createDataFrame([(v,) for v in RAW], "value string")
-    parsed = reports.shared_parse(lines)
+    kept = reports.shared_counts(lines)
     try:
-        report, top = reports.reports_from_parsed(parsed, k=1)
+        report, top = reports.reports_from_counts(kept, k=1)
         assert {r.code: r["count"] for r in report.collect()} == {200: 1, 404: 1, 500: 1}
         assert [(r.ip, r["count"]) for r in top.collect()] == [("10.0.0.1", 2)]
     finally:
-        parsed.unpersist()
+        kept.unpersist()
 
 
 def test_command_line_reports_write_both_tables(spark, scratch):
@@ -64,6 +66,24 @@ def test_command_line_reports_write_both_tables(spark, scratch):
     assert spark.read.parquet(f"{out}/codes").count() == 3
 
 
+def test_reports_without_a_folder_go_to_two_collections():
+    args = jobs.parser().parse_args(["reports", "--log", "x", "--format", "mongodb", "--option", "database=shop"])
+    assert jobs._table(args, "batch_top_ips") == (None, "mongodb", {"database": "shop", "collection": "batch_top_ips"})
+
+
+def test_command_line_running_reports_and_quarantine(spark, scratch):
+    landing = f"{scratch}/landing"
+    rows = [(i, None, v) for i, v in enumerate(RAW)]
+    spark.createDataFrame(rows, LIVE_LOG_SCHEMA).coalesce(1).write.parquet(landing)
+    for job in ("live-http-codes", "live-top-ips", "quarantine"):
+        flags = ["--input", landing, "--target", f"{scratch}/{job}", "--checkpoint", f"{scratch}/{job}-progress", "--once"]
+        jobs.JOBS[job](spark, jobs.parser().parse_args([job, *flags]))
+    codes = spark.read.parquet(f"{scratch}/live-http-codes").collect()
+    assert {(r.code, r["count"]) for r in codes} == {(200, 1), (404, 1), (500, 1)}
+    assert {tuple(r) for r in read_top(spark, f"{scratch}/live-top-ips").collect()} == {("10.0.0.1", 2), ("10.0.0.2", 1)}
+    assert {(r.seq, r.value) for r in spark.read.parquet(f"{scratch}/quarantine").collect()} == {(3, "garbage line"), (4, "")}
+
+
 def test_command_line_error_windows_once_over_a_landing_folder(spark, scratch):
     landing = f"{scratch}/landing"
     # Made-up live lines landed as one Parquet file.

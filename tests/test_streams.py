@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from logscope.plans import live, reference_sql
+from logscope.sources.tables import ACCESS_LOG_SCHEMA, LIVE_LOG_SCHEMA
 from tests.compare import assert_same, duckdb_result
 
 LENIENT = r'\[([^\n]*?)\] "[^\n]*?" ([0-9]{3})'
@@ -65,12 +66,34 @@ def test_running_reports_match_sql(spark, data_root, scale, name):
 def test_live_error_windows_within_lateness_bounds(spark, data_root, name, scale):
     tables = f"{data_root}/{scale}"
     bounds = duckdb_result(window_bounds_sql("live_log", "received_at, seq"), tables)
-    result = getattr(live, name)(spark, tables, slice_seconds=3600)
+    result = getattr(live, name)(spark, tables, micro_batches=20)
     assert_within_bounds(result, bounds)
 
 
 def test_replayed_log_error_windows_within_lateness_bounds(spark, data_root):
     tables = f"{data_root}/sf0.01"
     bounds = duckdb_result(window_bounds_sql("access_log", "file_name, line_no"), tables)
-    result = live.error_windows_replay(spark, tables, lines_per_slice=2000)
+    result = live.error_windows_replay(spark, tables, micro_batches=20)
     assert_within_bounds(result, bounds)
+
+
+@pytest.fixture(scope="module")
+def empty_feed(spark, tmp_path_factory):
+    """A folder of tables without a single line."""
+    folder = str(tmp_path_factory.mktemp("empty"))
+    spark.createDataFrame([], LIVE_LOG_SCHEMA).write.parquet(f"{folder}/live_log.parquet")
+    spark.createDataFrame([], ACCESS_LOG_SCHEMA).write.parquet(f"{folder}/access_log.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name, columns", [
+    ("error_windows_stream", ["start_time", "end_time", "code", "count"]),
+    ("error_windows_restart", ["start_time", "end_time", "code", "count"]),
+    ("error_windows_replay", ["start_time", "end_time", "code", "count"]),
+    ("status_counts_stream", ["code", "count", "description", "frequence"]),
+    ("top_ips_stream", ["ip", "count"]),
+    ("malformed_stream_quarantine", ["seq", "received_at", "value"]),
+])
+def test_empty_feeds_give_empty_results(spark, empty_feed, name, columns):
+    result = getattr(live, name)(spark, empty_feed)
+    assert result.columns == columns and result.count() == 0
