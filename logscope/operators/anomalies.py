@@ -1,105 +1,91 @@
-"""Error-rate spike detection against a baseline learned from past traffic.
+"""Error-rate spikes, judged against a baseline learned from past traffic.
 
-The stored log supplies the baseline: for every status code and UTC hour of
-the day, the mean and standard deviation of errors per minute, zero-error
-minutes included (minutes observed = days with traffic in that hour x 60).
-Live minutes are compared with the baseline of their hour, so a night-time
-burst is judged against night-time traffic.
+The stored log supplies the baseline: for every status code and UTC hour of the day, the
+share of requests that end in the error. A live minute is compared with what that share
+would give for its own number of requests, so more traffic alone is no spike, and a few
+errors among few requests are weighed as the weak evidence they are.
 
-Both sides are reduced to per-minute aggregates before they meet, and the
-baseline has at most 24 rows per code, so it is broadcast with a known bound.
+Both sides are reduced to counts before they meet, and the baseline has at most 24 rows
+per code, so it is broadcast with a known bound.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logscope.functions.grammar import floor_to_seconds, lenient_code, lenient_event_time
+from logscope.functions.grammar import clf_event_time, floor_to_seconds, lenient_code, lenient_time_text
+from logscope.operators.parse import computed_once
 
-SPIKE_COLUMNS = (
-    "start_time", "end_time", "code", "count", "requests", "error_rate",
-    "baseline_mean", "baseline_std", "z_score",
-)
+#: Status codes of a failing shop: missing pages, faults and overload.
+SPIKE_CODES = ("404", "500", "503")
 
+#: An hour's own share counts half once it has so many requests; until then the code's overall share leads.
+HALF_HOUR = 1000
 
-def _per_minute(lines: DataFrame, codes, value: str) -> DataFrame:
-    """One row per (minute, code): ``minute, code, count, requests`` (all lines with a time)."""
-    events = lines.select(
-        lenient_event_time(F.col(value)).alias("event_time"), lenient_code(F.col(value)).alias("code")
-    )
-    timed = F.col("event_time").isNotNull()
-    minute = floor_to_seconds("event_time", 60).alias("minute")
-    # Lines without a time fall in the NULL minute, which counts nothing and
-    # is dropped after the aggregate rather than filtered before it.
-    per_minute = events.groupBy(minute).agg(
-        F.count_if(timed).alias("requests"),
-        *[F.count_if(timed & (F.col("code") == F.lit(c))).alias(f"n_{c}") for c in codes],
-    ).where(F.col("requests") > 0)
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("code"), F.col(f"n_{c}").alias("count")) for c in codes])
-    ).alias("e")
-    return (
-        per_minute.select("minute", "requests", stacked)
-        .select("minute", "requests", "e.code", "e.count")
-        .withColumn("hour_of_day", F.floor(F.pmod(F.unix_seconds("minute"), F.lit(86400)) / 3600))
+
+def _counts(lines: DataFrame, seconds: int, codes: Sequence[str], value: str) -> DataFrame:
+    """Requests and errors per code in each interval of ``seconds``: ``start, code, requests, count``."""
+    read = computed_once(lines.select(value), text=lenient_time_text(value), code=lenient_code(value))
+    events = computed_once(read, time=clf_event_time("text"))
+    per_interval = (
+        events.groupBy(floor_to_seconds("time", seconds).alias("start"))
+        .agg(F.count("time").alias("requests"), *(F.count_if((F.col("code") == c) & F.col("time").isNotNull()).alias(c) for c in codes))
+        .where("requests > 0")
     )
+    stacked = F.inline(F.array(*(F.struct(F.lit(c).alias("code"), F.col(c).alias("count")) for c in codes)))
+    return per_interval.select("start", "requests", stacked)
 
 
-def error_baseline(history: DataFrame, codes=("404", "500"), value: str = "value") -> DataFrame:
-    """Per (code, UTC hour of day): ``baseline_mean`` and ``baseline_std`` of errors per minute.
+def _hour_of_day(start: str) -> Column:
+    return F.floor(F.pmod(F.unix_seconds(start), F.lit(86400)) / 3600).alias("hour")
 
-    Every minute with traffic has a row per code (count 0 included), so the
-    days observed in an hour are counted in the same aggregate as the sums.
+
+def error_baseline(history: DataFrame, codes: Sequence[str] = SPIKE_CODES, value: str = "value") -> DataFrame:
+    """The usual share of each error among all requests, by UTC hour of the day: ``code, hour, baseline_rate``.
+
+    All 24 hours have a row per code. An hour with little traffic leans on the code's share at all hours.
     """
-    per_minute = _per_minute(history, codes, value).withColumn(
-        "day", F.floor(F.unix_seconds("minute") / 86400)
-    )
-    sums = per_minute.groupBy("code", "hour_of_day").agg(
-        F.sum("count").alias("total"),
-        F.sum(F.col("count") * F.col("count")).alias("total_sq"),
-        F.countDistinct("day").alias("days"),
+    hourly = _counts(history, 3600, codes, value).groupBy("code", _hour_of_day("start")).agg(
+        F.sum("count").alias("count"), F.sum("requests").alias("requests")
     )
-    minutes = F.col("days") * F.lit(60)
-    mean = F.col("total") / minutes
-    variance = F.greatest(F.col("total_sq") / minutes - mean * mean, F.lit(0.0))
-    return sums.select(
-        "code", "hour_of_day", mean.alias("baseline_mean"), F.sqrt(variance).alias("baseline_std")
+    by_code = hourly.groupBy("code").agg(
+        (F.sum("count") / F.sum("requests")).alias("overall"),
+        F.map_from_entries(F.collect_list(F.struct("hour", F.struct("count", "requests")))).alias("hours"),
     )
+    every_hour = F.explode(F.sequence(*(F.lit(h).cast("long") for h in (0, 23)))).alias("hour")
+    own = F.try_element_at("hours", F.col("hour"))
+    count, requests = (F.coalesce(own[c], F.lit(0)) for c in ("count", "requests"))
+    rate = (count + F.col("overall") * HALF_HOUR) / (requests + HALF_HOUR)
+    return by_code.select("*", every_hour).select("code", "hour", rate.alias("baseline_rate"))
 
 
 def error_spikes(
-    live: DataFrame,
-    history: DataFrame,
-    codes=("404", "500"),
-    z_threshold: float = 4.0,
-    min_count: int = 5,
-    value: str = "value",
+    live: DataFrame, history: DataFrame, codes: Sequence[str] = SPIKE_CODES, chance: float = 1e-6, value: str = "value"
 ) -> DataFrame:
-    """Live minutes whose error count is far above the baseline of their hour.
+    """Live minutes with more errors of a code than its baseline rate can explain.
 
-    A minute is flagged when its count reaches ``min_count`` and its z-score,
-    ``(count - mean) / spread``, reaches ``z_threshold``; the spread is the
-    baseline deviation, but never below the Poisson spread ``sqrt(mean)`` or 1,
-    so a quiet baseline does not turn every stray error into a spike. Hours
-    absent from the baseline count as mean 0.
+    A minute is flagged if so many errors, at that rate and with its number of requests,
+    would come about by chance at most once in ``1 / chance`` minutes. ``surprise`` is
+    the natural logarithm of that number, by Chernoff's bound for rare events. An error
+    that the history never had, or any error without a history, is expected half a
+    time per ``HALF_HOUR`` requests.
     """
-    baseline = error_baseline(history, codes, value)
-    current = _per_minute(live, codes, value).where(F.col("count") > 0)
-    joined = current.join(F.broadcast(baseline), ["code", "hour_of_day"], "left")
-    mean = F.coalesce(F.col("baseline_mean"), F.lit(0.0))
-    std = F.coalesce(F.col("baseline_std"), F.lit(0.0))
-    spread = F.greatest(std, F.sqrt(mean), F.lit(1.0))
-    z = (F.col("count") - mean) / spread
+    minutes = _counts(live, 60, codes, value).where("count > 0").select("*", _hour_of_day("start"))
+    joined = minutes.join(F.broadcast(error_baseline(history, codes, value)), ["code", "hour"], "left")
+    rate = F.greatest(F.coalesce("baseline_rate", F.lit(0.0)), F.lit(0.5 / HALF_HOUR))
+    expected = rate * F.col("requests")
+    surprise = F.when(F.col("count") > expected, F.col("count") * F.log(F.col("count") / expected) - F.col("count") + expected)
     scored = joined.select(
-        F.col("minute").alias("start_time"),
-        (F.col("minute") + F.expr("INTERVAL 1 MINUTE")).alias("end_time"),
+        F.col("start").alias("start_time"),
+        (F.col("start") + F.expr("INTERVAL 1 MINUTE")).alias("end_time"),
         "code",
         "count",
         "requests",
         (F.col("count") / F.col("requests")).alias("error_rate"),
-        mean.alias("baseline_mean"),
-        std.alias("baseline_std"),
-        z.alias("z_score"),
+        rate.alias("baseline_rate"),
+        F.coalesce(surprise, F.lit(0.0)).alias("surprise"),
     )
-    return scored.where((F.col("count") >= F.lit(min_count)) & (F.col("z_score") >= F.lit(z_threshold)))
+    return scored.where(F.col("surprise") >= -F.log(F.lit(chance)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.operators import counts, heavy_hitters, lateness, parse, reports, timeseries
+from logscope.operators import archive, counts, heavy_hitters, lateness, parse, reports, timeseries, visits
 from logscope.functions.literals import literal_rows
 from logscope.session import fresh_folder, run_folder
 from logscope.sinks import overwrite, show_sorted
@@ -263,3 +263,40 @@ def top_ips_by_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
         _log(spark, tables_dir), {"day": utc_date("event_time"), "ip": F.col("ip")}, drop_null_keys=True
     )
     return counts.top_k_per_group(per_day, "day", "ip", k).select("day", "rank", "ip", "count")
+
+
+# --- Visitors -------------------------------------------------------------------
+
+
+def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients per day that view the catalogue, fill a cart, pay and get a confirmation."""
+    return visits.funnel(_log(spark, tables_dir))
+
+
+def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which catalogue page visitors open after which."""
+    return visits.page_transitions(_log(spark, tables_dir))
+
+
+def client_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many clients first seen on one day come back on each later day."""
+    return visits.retention(_log(spark, tables_dir))
+
+
+def broken_link_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages link to missing addresses."""
+    return visits.broken_links(_log(spark, tables_dir))
+
+
+# --- The request archive ----------------------------------------------------------
+
+
+def request_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All requests of the stored log and the live feed, loaded into a new archive split by day."""
+    folder = fresh_folder(spark, "request_archive")
+    stored = _log(spark, tables_dir).select(F.lit("stored").alias("source"), "file_name", "line_no", "value")
+    live = _live(spark, tables_dir).select(
+        F.lit("live").alias("source"), F.lit("").alias("file_name"), F.col("seq").alias("line_no"), "value"
+    )
+    archive.load(stored.unionByName(live), folder)
+    return archive.archive(spark, folder)[0].read()

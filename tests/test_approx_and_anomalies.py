@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logscope.operators import counts, heavy_hitters, lateness
 from logscope.operators.anomalies import error_baseline, error_spikes
+from logscope.plans import batch
 from logscope.sources.tables import read_access_log
 
 
@@ -52,24 +53,29 @@ def make_line(ts: dt.datetime, code: int) -> str:
     return f'10.0.0.1 - - [{ts.strftime("%d/%b/%Y:%H:%M:%S")} +0000] "GET /a HTTP/1.1" {code} 1'
 
 
-def test_spikes_flag_a_burst_against_its_hour(spark):
-    base = dt.datetime(2025, 2, 1, 9, 0, 0)
-    history = []
-    for day in range(5):
-        for minute in range(60):
-            t = base + dt.timedelta(days=day, minutes=minute)
-            history.append((make_line(t, 200),))
-            if minute % 10 == 0:
-                history.append((make_line(t, 404),))
-    live_rows = [(make_line(dt.datetime(2025, 2, 8, 9, 5, s), 404),) for s in range(0, 60, 3)]
-    live_rows += [(make_line(dt.datetime(2025, 2, 8, 9, 30, 0), 404),)]
-    hist = spark.createDataFrame(history, "value string")
-    live = spark.createDataFrame(live_rows, "value string")
-    baseline = {(r.code, r.hour_of_day): (r.baseline_mean, r.baseline_std) for r in error_baseline(hist).collect()}
-    mean, std = baseline[("404", 9)]
-    assert mean == pytest.approx(6 / 60) and std == pytest.approx((6 / 60 - (6 / 60) ** 2) ** 0.5)
+def minute_of(day: int, hour: int, minute: int, requests: int, errors: int, code: int = 404) -> list[tuple[str]]:
+    """Made-up lines of one minute: ``errors`` of them with ``code``, the others fine."""
+    start = dt.datetime(2025, 2, day, hour, minute)
+    return [(make_line(start + dt.timedelta(seconds=i % 60), code if i < errors else 200),) for i in range(requests)]
+
+
+def test_spikes_are_judged_by_rate(spark):
+    history = [row for day in range(1, 6) for m in range(60) for row in minute_of(day, 9, m, 10, 1 if m % 2 else 0)]
+    live = (
+        minute_of(8, 9, 0, 10, 1) + minute_of(8, 9, 1, 300, 15) + minute_of(8, 9, 2, 1, 1)  # the usual rate, at any traffic
+        + minute_of(8, 9, 3, 20, 20) + minute_of(8, 3, 4, 20, 20) + minute_of(8, 9, 5, 20, 9, 503)  # bursts
+        + minute_of(8, 9, 6, 20, 1, 503) + [("junk",), (make_line(dt.datetime(2025, 2, 8), 404).replace("+0000", ""),)]
+    )
+    hist, live = (spark.createDataFrame(rows, "value string") for rows in (history, live))
+    baseline = {(r.code, r.hour): r.baseline_rate for r in error_baseline(hist).collect()}
+    assert len(baseline) == 72 and baseline["404", 9] == pytest.approx(0.05) and baseline["500", 9] == 0
     spikes = error_spikes(live, hist).collect()
-    assert [(r.start_time, r.code, r["count"]) for r in spikes] == [(dt.datetime(2025, 2, 8, 9, 5), "404", 20)]
+    at = lambda h, m: dt.datetime(2025, 2, 8, h, m)
+    assert {(r.start_time, r.code, r["count"], r.requests) for r in spikes} == {
+        (at(9, 3), "404", 20, 20), (at(3, 4), "404", 20, 20), (at(9, 5), "503", 9, 20)
+    }
+    # Without a history even bursts have to be measured against something.
+    assert len(error_spikes(live, hist.limit(0)).collect()) >= 3
 
 
 def test_late_rows_match_a_sequential_scan(spark):
@@ -91,14 +97,13 @@ def test_late_rows_match_a_sequential_scan(spark):
     assert got == want and want
 
 
-def test_anomaly_job_columns(spark, data_root):
-    from logscope.plans import batch
-
-    df = batch.error_spike_anomalies(spark, f"{data_root}/sf0.01")
-    assert df.columns == ["start_time", "end_time", "code", "count", "requests", "error_rate",
-                          "baseline_mean", "baseline_std", "z_score"]
-    rows = df.where(F.col("z_score") < 4).count()
-    assert rows == 0
+@pytest.mark.parametrize("scale", ["sf0.1"])
+def test_incidents_of_the_feed_are_flagged(spark, data_root, scale):
+    """The recorded feed has bursts of 500s from 09:12, 404s from 13:40 and 503s from 18:05."""
+    flagged = {(r.code, r.start_time) for r in batch.error_spike_anomalies(spark, f"{data_root}/{scale}").collect()}
+    at = lambda h, m: dt.datetime(2025, 2, 8, h, m)
+    assert {("500", at(9, 13)), ("404", at(13, 45)), ("503", at(18, 6))} <= flagged
+    assert len(flagged) < 60
 
 
 def test_sessions_of_a_hot_client_span_slices(spark):
