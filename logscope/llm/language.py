@@ -146,17 +146,17 @@ def _parser(model: tuple[tuple[str, str], ...]) -> Parser:
 
 
 class Parser:
-    """The learned languages' automata as transition tables."""
+    """The learned languages' automata."""
 
     def __init__(self, model: tuple[tuple[str, str], ...]):
         self.languages = [language for language, _ in model]
         letters = sorted({c for _, sample in model for c in sample.lower() if c.isalpha()})
         self.width = len(letters) + 3
         self.codes = _character_codes({c: i + 3 for i, c in enumerate(letters)})
-        self.tables, self.bits = [], []
+        self.automata, self.bits = [], []
         for _, sample in model:
             codes = [c for part in sample.split("\0") for c in (*self.encoded(part).tolist(), PAD)]
-            self.tables.append(_transitions(codes, self.width))
+            self.automata.append(Automaton(codes, self.width))
             self.bits.append(np.log2(max(2, len(codes))))
 
     def encoded(self, text: str) -> np.ndarray:
@@ -181,8 +181,8 @@ class Parser:
             flat[at * STRETCH : at * STRETCH + len(c)] = c
         steps = np.ascontiguousarray(block.T)
         totals = np.zeros((len(self.languages), len(texts)))
-        for i, (table, bits) in enumerate(zip(self.tables, self.bits)):
-            running = np.concatenate([[0], np.cumsum(_phrases(table, steps))])
+        for i, (automaton, bits) in enumerate(zip(self.automata, self.bits)):
+            running = np.concatenate([[0], np.cumsum(automaton.phrases(steps))])
             totals[i] = (running[first[1:]] - running[first[:-1]]) * bits / np.maximum(lengths, 1)
         best = totals.argmin(axis=0)
         least = totals.min(axis=0)
@@ -205,12 +205,65 @@ def _character_codes(letters: dict[str, int]) -> np.ndarray:
     return codes
 
 
-def _transitions(codes: list[int], width: int) -> np.ndarray:
-    """The suffix automaton of ``codes`` as a flat table.
+class Automaton:
+    """The suffix automaton of ``codes``: a state for each set of phrases that go on alike.
 
-    Entry ``state * width + code`` is twice the next state's own row start, plus
-    one if a new phrase begins: no phrase of the sample goes on with that code.
+    Most states have one or two ways on among thousands of letters, so all ways lie in one
+    shared table: state ``s`` goes on with ``code`` if slot ``base[s] + code`` belongs to it.
     """
+
+    def __init__(self, codes: list[int], width: int):
+        following = _following(codes)
+        degree = np.array([len(nexts) for nexts in following])
+        owner = np.repeat(np.arange(len(following)), degree)
+        code = np.fromiter((c for nexts in following for c in nexts), np.int64, len(owner))
+        target = np.fromiter((n for nexts in following for n in nexts.values()), np.int32, len(owner))
+        self.start = np.zeros(width, np.int32)
+        self.start[code[owner == 0]] = target[owner == 0]
+        self.start[PAD] = 0
+        ways = code != PAD  # padding ends a text
+        self._place(owner[ways], code[ways], target[ways], degree, width)
+
+    def _place(self, owner: np.ndarray, code: np.ndarray, target: np.ndarray, degree: np.ndarray, width: int) -> None:
+        """Finds a base for each state by trial, those with the most ways first, while there is room."""
+        slots = 2 * len(owner) + 2 * width
+        self.base = np.zeros(len(degree), np.int32)
+        self.owner, self.target = np.full(slots, -1, np.int32), np.zeros(slots, np.int32)
+        trial = np.random.default_rng(0)
+        rank = np.frexp(degree[owner])[1]
+        for r in range(rank.max(initial=0), 0, -1):
+            rest = np.flatnonzero(rank == r)
+            while len(rest):
+                self.base[np.unique(owner[rest])] = trial.integers(0, slots - width, len(np.unique(owner[rest])))
+                slot = self.base[owner[rest]] + code[rest]
+                free = self.owner[slot] < 0
+                # The first state to claim a free slot may have it, if it gets all its slots.
+                claimed = np.zeros(len(rest), bool)
+                claimed[np.unique(slot, return_index=True)[1]] = True
+                failed = np.zeros(len(degree), bool)
+                failed[owner[rest[~(free & claimed)]]] = True
+                placed = ~failed[owner[rest]]
+                self.owner[slot[placed]], self.target[slot[placed]] = owner[rest[placed]], target[rest[placed]]
+                rest = rest[~placed]
+
+    def phrases(self, steps: np.ndarray) -> np.ndarray:
+        """Phrases in each column of ``steps``, all columns read side by side.
+
+        The phrase that is open at the end counts too: one per column, so short
+        texts are not free.
+        """
+        state = np.zeros(steps.shape[1], np.int32)
+        count = np.ones(steps.shape[1], np.int64)
+        for codes in steps:
+            slot = self.base[state] + codes
+            goes_on = self.owner[slot] == state
+            state = np.where(goes_on, self.target[slot], self.start[codes])
+            count += ~goes_on & (codes != PAD)
+        return count
+
+
+def _following(codes: list[int]) -> list[dict[int, int]]:
+    """Each state's next state by code; state 0 is the start."""
     following: list[dict[int, int]] = [{}]
     link, length = [-1], [0]
     last = 0
@@ -237,26 +290,4 @@ def _transitions(codes: list[int], width: int) -> np.ndarray:
                 q = clone
             link[new] = q
         last = new
-    table = np.full((len(following), width), -1, np.int64)
-    for state, nexts in enumerate(following):
-        if nexts:
-            table[state, list(nexts)] = list(nexts.values())
-    restart = np.where(table[0] < 0, 0, table[0])
-    table = np.where(table < 0, restart * width * 2 + 1, table * width * 2)
-    table[:, PAD] = 0  # padding ends the text: back to the start, no phrase
-    return table.astype(np.int32 if table.max() < 2**31 else np.int64).reshape(-1)
-
-
-def _phrases(table: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Phrases in each column of ``steps``, all columns read side by side.
-
-    The phrase that is open at the end counts too: one per column, so short
-    texts are not free.
-    """
-    state = np.zeros(steps.shape[1], table.dtype)
-    count = np.ones(steps.shape[1], np.int64)
-    for codes in steps:
-        state = table[state + codes]
-        count += state & 1
-        state >>= 1
-    return count
+    return following
