@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logscope.functions.grammar import STRICT_CLF, utc_date
+from logscope.functions.grammar import STRICT_CLF
 from logscope.operators.parse import computed_once, parse_clf
 from logscope.session import checkpoint_root
 
@@ -27,6 +27,15 @@ def under(page: Column, folder: str) -> Column:
     return (page == folder) | page.startswith(f"{folder}/")
 
 
+def timed_requests(lines: DataFrame, keep: tuple[str, ...] = (), **columns: Column) -> DataFrame:
+    """Valid requests with a readable time: the parsed fields, ``t`` (epoch seconds), ``day`` and ``columns``.
+
+    Each of these is computed once per line, whatever is filtered on later.
+    """
+    timed = computed_once(parse_clf(lines, keep=keep), t=F.unix_seconds("event_time"), **columns).where("t is not null")
+    return timed.withColumn("day", F.date_from_unix_date(F.floor(F.col("t") / 86400).cast("int")))
+
+
 def with_previous(rows: DataFrame, group: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """``rows`` with ``previous``: ``columns`` of the row before it in its ``group``, or null.
 
@@ -52,11 +61,10 @@ def page_transitions(lines: DataFrame, folder: str = "/catalogue/", gap_seconds:
     Successful GET requests count, in order of time, then file and line; a pause of more
     than ``gap_seconds`` ends a visit. Lines of a file that was shipped twice count once.
     """
-    requests = parse_clf(lines, keep=("file_name", "line_no"))
-    page = page_of(F.col("url"))
-    kept = requests.where((F.col("method") == "GET") & (F.col("code") < 400) & page.startswith(folder))
-    opened = kept.select("ip", F.unix_seconds("event_time").alias("t"), "file_name", "line_no", page.alias("page"))
-    opened = opened.where("t is not null").dropDuplicates(["file_name", "line_no"])
+    fits = (F.col("method") == "GET") & (F.col("code") < 400) & page_of(F.col("url")).startswith(folder)
+    requests = timed_requests(lines, ("file_name", "line_no"), page=F.when(fits, page_of(F.col("url"))))
+    opened = requests.where("page is not null").select("ip", "t", "file_name", "line_no", "page")
+    opened = opened.dropDuplicates(["file_name", "line_no"])
     steps = with_previous(opened, "ip", ["t", "file_name", "line_no"], ["t", "page"])
     near = steps.where(F.col("t") - F.col("previous.t") <= gap_seconds)
     return near.groupBy(F.col("previous.page").alias("from_page"), F.col("page").alias("to_page")).count()
@@ -82,12 +90,8 @@ def funnel(lines: DataFrame, stages: Mapping = SHOP_STAGES) -> DataFrame:
     stage, whatever its number of requests.
     """
     names = list(stages)
-    page = page_of(F.col("url"))
-    requests = parse_clf(lines).where((F.col("code") < 400) & F.col("event_time").isNotNull())
-    staged = requests.select(
-        "ip", utc_date("event_time").alias("day"), F.unix_seconds("event_time").alias("t"),
-        *(of(page).alias(name) for name, of in stages.items()),
-    )
+    requests = timed_requests(lines, page=F.when(F.col("code") < 400, page_of(F.col("url"))))
+    staged = requests.select("ip", "day", "t", *(of(F.col("page")).alias(name) for name, of in stages.items()))
     times = staged.where(F.greatest(*names)).groupBy("day", "ip").agg(
         F.min(F.when(F.col(names[0]), F.col("t"))).alias("reached_0"),
         *(F.collect_set(F.when(F.col(name), F.col("t"))).alias(name) for name in names[1:]),
@@ -101,8 +105,7 @@ def funnel(lines: DataFrame, stages: Mapping = SHOP_STAGES) -> DataFrame:
 
 def retention(lines: DataFrame) -> DataFrame:
     """Clients by the UTC day they were first seen and each day they were seen: ``first_day, day, clients``."""
-    seen = parse_clf(lines).where(F.col("event_time").isNotNull()).select("ip", utc_date("event_time").alias("day"))
-    days = seen.groupBy("ip").agg(F.min("day").alias("first_day"), F.collect_set("day").alias("days"))
+    days = timed_requests(lines).groupBy("ip").agg(F.min("day").alias("first_day"), F.collect_set("day").alias("days"))
     return days.select("first_day", F.explode("days").alias("day")).groupBy("first_day", "day").agg(F.count("*").alias("clients"))
 
 
