@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.operators import archive, counts, heavy_hitters, lateness, parse, reports, timeseries, visits
+from logscope.operators import archive, counts, heavy_hitters, lateness, parse, programs, reports, timeseries, visits
 from logscope.functions.literals import literal_rows
 from logscope.session import fresh_folder, run_folder
 from logscope.sinks import overwrite, show_sorted
@@ -288,6 +288,11 @@ def broken_link_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.broken_links(_log(spark, tables_dir))
 
 
+def bot_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client addresses that behave like programs rather than visitors."""
+    return programs.programs(_log(spark, tables_dir))
+
+
 # --- The request archive ----------------------------------------------------------
 
 

@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from logscope.operators import archive, visits
+from logscope.operators import archive, programs, visits
+from logscope.plans import batch
 
 
 def line(ip: str, clock: str, url: str, code: int = 200, method: str = "GET", day: int = 1) -> str:
@@ -107,3 +108,19 @@ def test_archive_mends_a_load_lost_half_way(spark, scratch, monkeypatch):
             pass
     archive.load(lines, f"{scratch}/archive")
     assert [t.read().count() for t in archive.archive(spark, f"{scratch}/archive")] == [1, 1]
+
+
+def test_programs_stand_out_by_what_they_ask_for(spark):
+    sections = ["catalogue", "panier", "api", "static"]
+    visitor = lambda who, n: [line(who, "10:00:00", f"/{sections[(i * i + i // 4) % 4]}/{i}") for i in range(n)]
+    values = [v for i in range(60) for v in visitor(f"v{i}", 4 + i)]
+    values += [line("probe", "10:00:00", "/api/health")] * 900 + [line("scanner", "10:00:00", f"/x{i}/") for i in range(200)]
+    values += [line("once", "10:00:00", "/api/a"), line("twice", "10:00:00", "/rare"), line("twice", "10:00:00", "/rare"), "junk"]
+    lines = log(spark, values)
+    assert {r.ip for r in programs.programs(lines).collect()} == {"probe", "scanner"}
+    assert programs.programs(lines.limit(0)).count() == 0
+
+
+def test_the_uptime_probe_is_a_program(spark, data_root):
+    found = {r.ip: r.requests for r in batch.bot_clients(spark, f"{data_root}/sf0.01").collect()}
+    assert "192.0.2.10" in found and len(found) < 20
