@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 def with_copies(rows: DataFrame, key: str, value: str) -> DataFrame:
     """``rows`` with ``copy``: whether a row with a smaller ``key`` has the same ``value``.
 
-    Rows without a key or a value are no copies and have none.
+    Rows without a key or a value are no copies and have none. A column already called
+    ``copy`` is replaced.
     """
+    rows = rows.drop("copy")
     least = rows.groupBy(value).agg(F.min(key).alias(key)).withColumn("__first", F.lit(True))
     # Joined by both: no row shares its key and value with a large group.
     joined = rows.join(least, [key, value], "left")

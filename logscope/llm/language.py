@@ -118,8 +118,10 @@ def identify(docs: DataFrame, samples: dict[str, str], text: str = "text") -> Da
     the winner's and the runner-up's together, doubled and less one. It is 0 for
     ``und``, and 1 where only one language was learned. Texts that are null or
     have no letter, and all texts when nothing was learned, are ``und``. Equal
-    bits go to the language that sorts first.
+    bits go to the language that sorts first. Columns already named like these two are
+    replaced.
     """
+    docs = docs.drop("lang_pred", "score")
     model = tuple(sorted(samples.items()))
     schema = extended(docs, "lang_pred string, score double")
 

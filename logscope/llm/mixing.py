@@ -92,13 +92,15 @@ def mix(
     counts as 0). Sources are sorted by code point, null last, and given
     ``weights`` in turn; together they get ``share`` of all words. The sources'
     sizes, one row each, are planned in one place. Give only the columns that
-    must travel through a sort; rows may repeat.
+    must travel through a sort; rows may repeat. Columns already named like a result
+    are replaced.
     """
+    docs = docs.drop("source_size", "target", "taken")
     docs = docs.withColumn(size, F.coalesce(F.col(size), F.lit(0)).cast("long"))
     sizes = {r[0]: r[1] for r in docs.groupBy(source).agg(F.sum(size)).collect()}
     sources = {s.name: s for s in plan(sizes, weights, share, most, shards)}
     order = [F.col(source).isNull(), F.col(source), F.xxhash64(F.lit(seed), key), F.col(key)]
-    placed = with_running_sums(docs, order, [size]).drop("rank")
+    placed = with_running_sums(docs, order, [size]).drop("__rank")
     before = f"{size}_before"
     schema = extended(placed, "source_size long, target double, taken array<long>")
 

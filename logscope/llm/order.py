@@ -13,14 +13,14 @@ from logscope.llm.storage import extended, partitions, stored
 
 
 def with_running_sums(df: DataFrame, keys: Sequence[Column], sums: Sequence[str]) -> DataFrame:
-    """``df`` with ``rank`` (from 0, in the order of ``keys``) and, for each column
+    """``df`` with ``__rank`` (from 0, in the order of ``keys``) and, for each column
     ``c`` of ``sums`` (long, never null), ``c_before``: its sum over all earlier rows.
 
     The rows are range-partitioned by the keys; each task numbers and sums its
     own, and one row per partition carries the totals on. End the keys with a
     unique column: rows that tie on all keys stay in one partition.
     """
-    part, place = "__part", "rank"
+    part, place = "__part", "__rank"
     schema = extended(df, ", ".join([f"{part} int", f"{place} long", *(f"`{c}_before` long" for c in sums)]))
     ordered = df.repartitionByRange(partitions(df), *keys).sortWithinPartitions(*keys)
     local = stored(ordered.mapInArrow(_numbered(tuple(sums), schema.names), schema))

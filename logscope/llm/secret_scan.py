@@ -52,8 +52,9 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Places count characters (code points) from 0, the end is exclusive. Spans of
     one kind don't overlap; those of different kinds may. Null and empty texts
-    have none.
+    have none. A column already called ``secrets`` is replaced.
     """
+    docs = docs.drop("secrets")
     schema = extended(docs, "secrets array<struct<kind:string,start:long,end:long>>")
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.llm.order import with_running_sums
-
 #: Bits per dimension.
 BITS = 8
 
@@ -77,18 +76,19 @@ def shard(docs: DataFrame, dims: Sequence[Column], key: str, shards: int) -> Dat
 
     Row counts of any two shards differ by one at most. Rows in the same cell
     are ordered by a hash of ``key``, then ``key``; rows equal in that too may
-    take each other's slots. ``docs`` should hold only what must travel through
+    take each other's slots. Columns of ``docs`` that are already called ``shard`` or
+    ``slot`` are replaced. ``docs`` should hold only what must travel through
     the sort: join texts back by the key.
     """
     curve = "__curve"
-    placed = docs.withColumn(curve, along_curve(dims))
+    placed = docs.withColumn(curve, along_curve(dims)).drop("shard", "slot")
     ranked = with_running_sums(placed, [F.col(curve), F.xxhash64(key), F.col(key)], [])
     total = ranked.count()
-    shard_of = F.expr(f"rank * {shards} div {max(total, 1)}")
+    shard_of = F.expr(f"__rank * {shards} div {max(total, 1)}")
     first = F.expr(f"(__shard * {total} + {shards - 1}) div {shards}")
     return (
         ranked.withColumn("__shard", shard_of)
-        .withColumn("slot", F.col("rank") - first)
+        .withColumn("slot", F.col("__rank") - first)
         .withColumn("shard", F.col("__shard").cast("int"))
-        .drop("__shard", "rank", curve)
+        .drop("__shard", "__rank", curve)
     )

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from logscope.llm import decontamination, near_duplicates, repeats, secret_scan, top_scores, url_rules, warc
+from logscope.llm import decontamination, filter_audit, language, mixing, near_duplicates, repeats, secret_scan, sharding
+from logscope.llm import top_scores, url_rules, warc
 
 DOCS = "doc_id long, text string"
 
@@ -79,3 +80,21 @@ def test_leaks_of_short_items_without_their_last_word(spark):
     docs = spark.createDataFrame([(i, " ".join(t[:-1])) for i, t in enumerate(texts)], DOCS)
     found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()}
     assert found == {(i, i) for i in range(600)}
+
+
+def test_columns_named_like_results_are_replaced(spark):
+    names = ["Score", "lang_pred", "secrets", "rank", "Shard", "slot", "target", "copy"]
+    docs = spark.createDataFrame([(i, f"word {i}", *("old" for _ in names)) for i in range(6)], ["doc_id", "text", *names])
+    docs = docs.withColumn("size", F.lit(2).cast("long"))
+    results = {
+        "score": language.identify(docs, {"en": "some words"}),
+        "secrets": secret_scan.find_secrets(docs),
+        "shard": sharding.shard(docs, [sharding.size_step(F.col("size"))], "doc_id", 2),
+        "target": mixing.mix(docs, "doc_id", "text", "size", (1,)),
+        "copy": filter_audit.with_copies(docs, "doc_id", "text"),
+    }
+    for name, frame in results.items():
+        rows = frame.collect()
+        assert len(rows) == 6 and all(r[name] != "old" for r in rows), name
+        assert [c.lower() for c in frame.columns].count(name) == 1
+    assert {r["rank"] for r in results["shard"].collect()} == {"old"}
