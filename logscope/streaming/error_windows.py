@@ -68,9 +68,13 @@ def upsert_each_batch(
             ordered = batch.orderBy(F.col("start_time").asc(), F.col("code").asc())
             if show:
                 ordered.show(max(1, ordered.count()), truncate=False)
-            if fmt == "parquet" and not tables:
+            if fmt != "parquet":
+                upsert(ordered, target, WINDOW_KEYS, fmt, options)
+                return
+            # Files are split by hour, so the order of a batch would be lost on the way.
+            if not tables:
                 tables.append(VersionedTable(batch.sparkSession, target, WINDOW_SCHEMA))
-            upsert(ordered, target, WINDOW_KEYS, fmt, options, *tables)
+            upsert(batch, target, WINDOW_KEYS, table=tables[0])
         finally:
             batch.unpersist()
 
