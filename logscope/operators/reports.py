@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,6 +74,22 @@ def sorted_for_display(report: DataFrame) -> DataFrame:
     return report.orderBy(F.col("count").desc(), F.col("code").asc())
 
 
+def compare_codes(logs: Mapping[str, DataFrame], value: str = "value") -> DataFrame:
+    """Each status code's count and share in several logs, side by side.
+
+    ``logs`` maps a name to lines. Columns: ``code``, then ``<name>_count`` and
+    ``<name>_share`` for each log; both are 0 where the log lacks the code or has no
+    valid line. Totals come from a window over the counts: 1,000 rows at most.
+    """
+    counted = [count_valid_by(lines, ["code"], value=value).withColumn("log", F.lit(name)) for name, lines in logs.items()]
+    per_log = {name: F.sum(F.when(F.col("log") == name, F.col("count")).otherwise(0)) for name in logs}
+    counts = reduce(DataFrame.union, counted).groupBy("code").agg(*(n.alias(f"{name}_count") for name, n in per_log.items()))
+    total = lambda name: F.sum(f"{name}_count").over(Window.partitionBy())
+    totals = counts.select("*", *(total(name).alias(f"__{name}") for name in logs))
+    shares = (F.coalesce(share(F.col(f"{name}_count"), F.col(f"__{name}")), F.lit(0.0)).alias(f"{name}_share") for name in logs)
+    return totals.select("code", *(f"{name}_count" for name in logs), *shares)
+
+
 def shared_counts(lines: DataFrame, value: str = "value") -> DataFrame:
     """Valid lines per client and status, kept for several reports.
 

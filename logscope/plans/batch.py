@@ -138,6 +138,11 @@ def http_code_report_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _publish_small(reports.http_code_report(_log(spark, tables_dir), labels), HTTP_CODES_TABLE)
 
 
+def live_vs_stored_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each status code's count and share in the live feed next to the stored log."""
+    return reports.compare_codes({"live": _live(spark, tables_dir), "stored": _log(spark, tables_dir)})
+
+
 def top_ips(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` busiest client addresses; writes ``batch_top_ips``."""
     ranked = counts.top_k(counts.count_valid_by(_log(spark, tables_dir), ["ip"]), "ip", k)

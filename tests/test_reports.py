@@ -106,3 +106,9 @@ def test_top_k_per_group_matches_a_full_sort(spark):
         ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:10]
         want += [(g, i + 1, key, c) for i, (_g, key, c) in enumerate(ranked)]
     assert got == want
+
+
+def test_codes_of_a_log_without_valid_lines(spark):
+    line = '10.0.0.1 - - [02/Feb/2025:15:19:50 +0000] "GET /a HTTP/1.1" 404 1'  # made up
+    logs = {name: spark.createDataFrame([(v,)], "value string") for name, v in (("live", line), ("stored", "junk"))}
+    assert [tuple(r) for r in reports.compare_codes(logs).collect()] == [(404, 1, 0, 1.0, 0.0)]
