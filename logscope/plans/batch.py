@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.operators import archive, counts, heavy_hitters, lateness, parse, programs, reports, timeseries, visits
+from logscope.operators import (
+    archive, counts, forecast, heavy_hitters, lateness, outcomes, parse, programs, rejects, reports, timeseries, visits,
+)
 from logscope.functions.literals import literal_rows
 from logscope.session import fresh_folder, run_folder
 from logscope.sinks import overwrite, show_sorted
@@ -298,6 +300,34 @@ def bot_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return programs.programs(_log(spark, tables_dir))
 
 
+def error_exits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often visitors leave after an error on a page, next to other answers."""
+    return outcomes.error_exits(_log(spark, tables_dir))
+
+
+def search_success(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What visitors search for and how often they then open a catalogue page."""
+    return outcomes.search_success(_log(spark, tables_dir))
+
+
+def campaign_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors and orders that each link code brings."""
+    return outcomes.campaign_orders(_log(spark, tables_dir))
+
+
+# --- Operations -------------------------------------------------------------------
+
+
+def traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests to expect in each hour of the day after the stored log ends."""
+    return forecast.next_day(forecast.hourly_requests(_log(spark, tables_dir)))
+
+
+def malformed_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines by the field that is wrong and the form of what stands there."""
+    return rejects.malformed_patterns(_log(spark, tables_dir))
+
+
 # --- The request archive ----------------------------------------------------------
 
 
