@@ -1,15 +1,19 @@
 """Benchmark passages in a corpus, by SimHash of item-sized windows.
 
 A window has as many words as a benchmark item, and both are weighted sets of
-five-word shingles. A document shorter than the item is a single window. Windows
-that could be similar enough, because nearly all their shingles occur in some
-item, get a SimHash fingerprint. Fingerprints are cut into blocks; one more block
-than the radius guarantees that any two within it agree on a block, so an
-equi-join finds them all. The exact weighted similarity decides.
+five-word shingles. A document shorter than the item is a single window. Shingles that
+no item has can't make two sets more alike, so a window is its shingles known from
+items, and only windows with enough of them get a SimHash fingerprint.
+
+Fingerprints are cut into blocks. Two within the radius differ in at most ``FLIPS`` bits
+of some block, so items are listed under every block value that near to their own and
+an equi-join finds all of them. The exact weighted similarity decides.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +22,11 @@ from logscope.operators.parse import computed_once
 
 SHINGLE = 5
 
-#: 21 blocks of 3 bits find every pair within 20 of 63 bits. At similarity 0.8 the
-#: distance is 9.6 on average with a deviation of 2.9: 2 in 10,000 lie beyond.
-BLOCKS, BLOCK_BITS = 21, 3
-RADIUS = BLOCKS - 1
+#: 20 blocks of 12 bits, each searched within 2 bits, find every pair within 59 of 240
+#: bits. At similarity 0.8 the distance is 36 on average with a deviation of 5.6, so 2 in
+#: 100,000 such pairs lie beyond; more similar ones lie closer.
+BLOCKS, BLOCK_BITS, FLIPS = 20, 12, 2
+RADIUS = BLOCKS * (FLIPS + 1) - 1
 
 
 def with_runs(frame: DataFrame, text: str) -> DataFrame:
@@ -44,81 +49,82 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and benchmark item that it holds: ``key``, ``item``, ``start``, ``similarity``.
 
-    ``start`` is the first word of the most similar window (the earliest of
-    equals), counted from 0. Similarity is that of weighted sets: the shingles'
-    smaller counts over their larger ones. A document shorter than the item is
-    compared as a whole. Items and documents of under five
-    words, null texts and rows without a key match nothing.
+    ``start`` is the first word of the most similar window (the earliest of equals),
+    counted from 0; windows begin where a shingle of an item does, or end with the
+    document. Similarity is that of weighted sets: the shingles' smaller counts over their
+    larger ones. A document shorter than the item is compared as a whole. Items and
+    documents of under five words, null texts and rows without a key match nothing.
     """
     tests = items.where(F.col(item).isNotNull()).select(F.col(item).alias("item"), F.col(text).alias("text"))
     tests = stored(with_runs(tests, "text").where("runs is not null").withColumn("size", F.size("runs")))
-    seeds = tests.select(F.explode("runs").alias("run"), "size").groupBy("run").agg(F.collect_set("size").alias("sizes"))
-    seeds = sent(stored(seeds))
-
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    places = with_runs(texts, "text").select("doc", F.posexplode("runs").alias("place", "run"))
-    hits = stored(places.join(seeds, "run").select("doc", "place", "sizes"))
-
-    # Windows of an item's size in which enough places hold an item's shingle. The first
-    # may be a whole document shorter than the item, which needs fewer.
-    least = F.when(F.col("start") == 0, similarity).otherwise(2 * similarity / (1 + similarity))
-    begins = F.sequence(F.greatest(F.col("place") - F.col("size") + 1, F.lit(0)), "place")
-    windows = (
-        hits.select("doc", "place", F.explode("sizes").alias("size"))
-        .distinct()
-        .select("doc", "size", F.explode(begins).alias("start"))
-        .groupBy("doc", "size", "start")
-        .count()
-        .where(F.col("count") >= F.ceil(F.col("size") * least - 1e-6))
-        .groupBy("doc")
-        .agg(F.collect_list(F.struct("start", "size")).alias("windows"))
-    )
-    held = with_runs(texts.join(sent(stored(windows)), "doc"), "text")
-    cut = (
-        held.select("doc", "runs", F.explode("windows").alias("w"))
-        .where("w.start = 0 or w.start + w.size <= size(runs)")
-        .select("doc", "w.start", "w.size", F.slice("runs", F.col("w.start") + 1, F.col("w.size")).alias("runs"))
-    )
-    prints = _blocks(computed_once(cut, print=fingerprint(F.col("runs"))))
-    known = _blocks(computed_once(tests, print=fingerprint(F.col("runs")))).select(
-        "item", "size", "block", "value", F.col("print").alias("item_print"), F.col("runs").alias("item_runs")
-    )
-    # Fingerprints of lists of unequal length lie further apart, so the radius is not for short documents.
-    short = F.size("runs") < F.col("size")
-    near = (
-        prints.join(known, ["size", "block", "value"])
-        .where(short | (F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS))
-        .dropDuplicates(["doc", "start", "size", "item"])
-        .withColumn("similarity", weighted_similarity(F.col("runs"), F.col("item_runs")))
+    windows = stored(_windows(with_runs(texts, "text"), tests, similarity).withColumn("print", fingerprint(F.col("runs"))))
+    pairs = candidates(windows, tests.withColumn("print", fingerprint(F.col("runs"))))
+    common = common_count(F.col("runs"), F.col("item_runs"))
+    compared = (
+        pairs.join(windows.drop("print"), ["doc", "size", "start"])
+        .join(tests.select("item", "size", F.col("runs").alias("item_runs")), ["item", "size"])
+        .withColumn("common", common)
+        .withColumn("similarity", F.col("common") / (F.col("length") + F.col("size") - F.col("common")))
         .where(F.col("similarity") >= similarity)
     )
-    best = near.groupBy("doc", "item").agg(F.max(F.struct("similarity", (-F.col("start")).alias("start"))).alias("best"))
+    best = compared.groupBy("doc", "item").agg(F.max(F.struct("similarity", (-F.col("start")).alias("start"))).alias("best"))
     return best.select(
         F.col("doc").alias(key), F.col("item").alias(item), (-F.col("best.start")).alias("start"), "best.similarity"
     )
 
 
+def _windows(texts: DataFrame, tests: DataFrame, similarity: float) -> DataFrame:
+    """Windows that could be similar enough to an item: ``doc, size, start, length`` and the known ``runs`` in them."""
+    seeds = sent(stored(tests.select(F.explode("runs").alias("run"), "size").distinct()))
+    places = texts.select("doc", F.size("runs").alias("total"), F.posexplode("runs").alias("place", "run"))
+    hits = places.join(seeds, "run").groupBy("doc", "size", "total").agg(
+        F.array_sort(F.collect_set(F.struct("place", "run"))).alias("hits")
+    )
+    # Of two sets of equal size, this share must be common; of a shorter document and an item, less.
+    share = F.when(F.col("total") < F.col("size"), similarity).otherwise(2 * similarity / (1 + similarity))
+    sized = hits.withColumn("least", F.ceil(F.col("size") * share - 1e-6).cast("int"))
+    sized = sized.withColumn("last", F.greatest(F.col("total") - F.col("size"), F.lit(0)))
+    # A hit begins a window if enough hits, itself included, lie within the window's size.
+    enough = lambda hit, i: F.get("hits", i + F.col("least") - 1)["place"] - hit["place"] < F.col("size")
+    starts = F.transform(F.filter("hits", enough), lambda hit: F.least(hit["place"], F.col("last")))
+    begun = sized.withColumn("start", F.explode(F.array_distinct(starts)))
+    inside = F.filter("hits", lambda h: (h["place"] >= F.col("start")) & (h["place"] < F.col("start") + F.col("size")))
+    return begun.select("doc", "size", "start", F.least("size", "total").alias("length"), inside["run"].alias("runs"))
+
+
+def candidates(windows: DataFrame, tests: DataFrame) -> DataFrame:
+    """``doc, size, start, item`` of all windows and items of one size whose ``print`` lies within the radius, once each."""
+    masks = [sum(1 << b for b in bits) for n in range(FLIPS + 1) for bits in combinations(range(BLOCK_BITS), n)]
+    near = tests.select("item", "size", F.col("print").alias("item_print"), F.posexplode("print").alias("block", "value"))
+    flipped = F.transform(F.array(*map(F.lit, masks)), lambda mask: F.col("value").bitwiseXOR(mask))
+    near = near.withColumn("value", F.explode(flipped))
+    blocks = windows.select("doc", "size", "start", "print", F.posexplode("print").alias("block", "value"))
+    apart = F.zip_with("print", "item_print", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    met = blocks.join(sent(stored(near)), ["size", "block", "value"]).withColumn("apart", apart)
+    # A pair meets in each block that is near enough; the first of them counts.
+    first = F.array_position(F.transform("apart", lambda d: d <= FLIPS), True) == F.col("block") + 1
+    within = F.aggregate("apart", F.lit(0), lambda n, d: n + d) <= RADIUS
+    return met.where(first & within).select("doc", "size", "start", "item")
+
+
 def fingerprint(runs: Column) -> Column:
-    """SimHash: each bit is the majority of that bit in all shingles, repeats counted."""
-    half = F.size(runs) / 2
+    """SimHash as a list of blocks: a bit is set if the shingles' votes on it, repeats counted, add up to more than 0.
+
+    Votes are evenly spread numbers instead of signs, so small sets have no ties.
+    """
 
     def bit(b: Column) -> Column:
-        ones = F.aggregate(runs, F.lit(0), lambda n, h: n + F.getbit(h, b).cast("int"))
-        return F.when(ones > half, F.call_function("shiftleft", F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long"))
+        votes = F.aggregate(runs, F.lit(0).cast("long"), lambda n, h: n + F.shiftright(F.xxhash64(h, b), 24))
+        return F.when(votes > 0, 1).otherwise(0)
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(BLOCKS * BLOCK_BITS - 1)), F.lit(0).cast("long"), lambda p, b: p + bit(b))
+    def block(k: Column) -> Column:
+        return F.aggregate(F.sequence(k * BLOCK_BITS, k * BLOCK_BITS + BLOCK_BITS - 1), F.lit(0), lambda p, b: p * 2 + bit(b))
 
-
-def weighted_similarity(a: Column, b: Column) -> Column:
-    """Weighted Jaccard similarity of two lists of shingles."""
-    count = lambda xs, x: F.size(F.filter(xs, lambda y: y == x))
-    common = F.aggregate(
-        F.array_distinct(a), F.lit(0), lambda n, x: n + F.least(count(a, x), count(b, x))
-    )
-    return common / (F.size(a) + F.size(b) - common)
+    return F.transform(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), block)
 
 
-def _blocks(frame: DataFrame) -> DataFrame:
-    """A row per block of each fingerprint."""
-    block = lambda i: F.shiftright(F.col("print"), i * BLOCK_BITS).bitwiseAND(F.lit(2**BLOCK_BITS - 1))
-    return frame.select("*", F.posexplode(F.array(*(block(i) for i in range(BLOCKS)))).alias("block", "value"))
+def common_count(a: Column, b: Column) -> Column:
+    """Shingles that two lists share, repeats counted as often as both have them."""
+    count = lambda xs, x: F.size(F.filter(xs, lambda y: y == x))
+    return F.aggregate(F.array_distinct(a), F.lit(0), lambda n, x: n + F.least(count(a, x), count(b, x)))
