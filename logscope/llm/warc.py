@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -174,10 +175,10 @@ def _revisit(r: dict, date: str) -> bytes:
 
 
 def _files(path: str):
-    """The file system that holds ``path`` and the path within it."""
+    """The file system that holds ``path`` and the path within it. Hadoop's names of S3 folders are understood."""
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
 
 
 def _batches(found: Iterator[tuple[dict[str, str], bytes]], payload: bool) -> Iterator[pa.RecordBatch]:
