@@ -56,10 +56,11 @@ def find_leaks(
     documents of under five words, null texts and rows without a key match nothing.
     """
     tests = items.where(F.col(item).isNotNull()).select(F.col(item).alias("item"), F.col(text).alias("text"))
-    tests = stored(with_runs(tests, "text").where("runs is not null").withColumn("size", F.size("runs")))
+    tests = with_runs(tests, "text").where("runs is not null").withColumn("size", F.size("runs"))
+    tests = stored(tests.withColumn("print", fingerprint(F.col("runs"))))
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("text"))
     windows = stored(_windows(with_runs(texts, "text"), tests, similarity).withColumn("print", fingerprint(F.col("runs"))))
-    pairs = candidates(windows, tests.withColumn("print", fingerprint(F.col("runs"))))
+    pairs = candidates(windows, tests)
     common = common_count(F.col("runs"), F.col("item_runs"))
     compared = (
         pairs.join(windows.drop("print"), ["doc", "size", "start"])
@@ -96,12 +97,13 @@ def _windows(texts: DataFrame, tests: DataFrame, similarity: float) -> DataFrame
 def candidates(windows: DataFrame, tests: DataFrame) -> DataFrame:
     """``doc, size, start, item`` of all windows and items of one size whose ``print`` lies within the radius, once each."""
     masks = [sum(1 << b for b in bits) for n in range(FLIPS + 1) for bits in combinations(range(BLOCK_BITS), n)]
-    near = tests.select("item", "size", F.col("print").alias("item_print"), F.posexplode("print").alias("block", "value"))
+    near = tests.select("item", "size", F.posexplode("print").alias("block", "value"))
     flipped = F.transform(F.array(*map(F.lit, masks)), lambda mask: F.col("value").bitwiseXOR(mask))
     near = near.withColumn("value", F.explode(flipped))
     blocks = windows.select("doc", "size", "start", "print", F.posexplode("print").alias("block", "value"))
     apart = F.zip_with("print", "item_print", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    met = blocks.join(sent(stored(near)), ["size", "block", "value"]).withColumn("apart", apart)
+    known = tests.select("item", "size", F.col("print").alias("item_print"))
+    met = blocks.join(sent(stored(near)), ["size", "block", "value"]).join(known, ["item", "size"]).withColumn("apart", apart)
     # A pair meets in each block that is near enough; the first of them counts.
     first = F.array_position(F.transform("apart", lambda d: d <= FLIPS), True) == F.col("block") + 1
     within = F.aggregate("apart", F.lit(0), lambda n, d: n + d) <= RADIUS
