@@ -27,6 +27,7 @@ from logscope.sources.tables import (
 from logscope.streaming.error_windows import WINDOW_SCHEMA, start_error_windows
 from logscope.streaming.quarantine import start_quarantine
 from logscope.streaming.running_reports import REPORT_SCHEMA, read_top, start_status_counts, start_top_ips
+from logscope.streaming.stalled_payments import read_stalled, start_stalled_payments
 
 
 def _live_feed(spark: SparkSession, tables_dir: str, name: str, micro_batches: int) -> Recording:
@@ -97,3 +98,12 @@ def malformed_stream_quarantine(spark: SparkSession, tables_dir: str, micro_batc
     target = f"{feed.folder}/quarantine"
     start_quarantine(feed.stream(), target, f"{feed.folder}/checkpoint", once=True).awaitTermination()
     return spark.read.schema(LIVE_LOG_SCHEMA).parquet(target)
+
+
+def stalled_payments(spark: SparkSession, tables_dir: str, micro_batches: int = MICRO_BATCHES) -> DataFrame:
+    """Live visitors who reached payment but got no order confirmation within 30 minutes; the final list."""
+    feed = _live_feed(spark, tables_dir, "stalled_payments", micro_batches)
+    feed.release()
+    target = f"{feed.folder}/payments"
+    start_stalled_payments(feed.stream(), target, f"{feed.folder}/checkpoint", once=True).awaitTermination()
+    return read_stalled(spark, target)

@@ -70,6 +70,10 @@ class VersionedTable:
         """Adds ``rows``, all or none."""
         self._write(rows, part, self.latest()[1])
 
+    def replace_parts(self, rows: DataFrame, part: Column, parts: Sequence[str]) -> None:
+        """Makes ``rows``, which all belong to ``parts``, the whole of these parts; others stay as they are."""
+        self._write(rows, part, {p: folders for p, folders in self.latest()[1].items() if p not in parts})
+
     def upsert(self, rows: DataFrame, keys: Sequence[str], part: Column) -> None:
         """Adds ``rows`` in place of those with the same ``keys``, which lie in the same ``part``."""
         named = F.coalesce(part.cast("string"), F.lit(NO_PART))

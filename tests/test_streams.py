@@ -55,7 +55,7 @@ def assert_within_bounds(result, bounds) -> None:
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["status_counts_stream", "top_ips_stream", "malformed_stream_quarantine"])
+@pytest.mark.parametrize("name", ["status_counts_stream", "top_ips_stream", "malformed_stream_quarantine", "stalled_payments"])
 def test_running_reports_match_sql(spark, data_root, scale, name):
     tables = f"{data_root}/{scale}"
     assert_same(getattr(live, name)(spark, tables), reference_sql(name), tables)
