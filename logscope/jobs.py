@@ -6,7 +6,7 @@
     spark-submit -m logscope reports     --log hdfs:///logs/ --text --format mongodb         (both, two collections)
     spark-submit -m logscope error-windows --input hdfs:///landing/ --target ... --checkpoint ...
     spark-submit -m logscope error-windows --socket-host feed --socket-port 9998 --target ... --checkpoint ...
-    spark-submit -m logscope live-http-codes | live-top-ips | quarantine  --input ... --target ... --checkpoint ...
+    spark-submit -m logscope live-http-codes | live-top-ips | quarantine | stalled-payments  --input ... --target ... --checkpoint ...
 
 (or ``python -m logscope ...`` with a local master). ``--format``/``--option``
 select another sink, e.g. ``--format mongodb --option collection=stream_errors``.
@@ -29,6 +29,7 @@ from logscope.sources.tables import LIVE_LOG_SCHEMA, read_access_log, read_statu
 from logscope.streaming.error_windows import start_error_windows
 from logscope.streaming.quarantine import start_quarantine
 from logscope.streaming.running_reports import start_status_counts, start_top_ips
+from logscope.streaming.stalled_payments import start_stalled_payments
 
 
 def _options(pairs: Sequence[str]) -> dict:
@@ -122,6 +123,11 @@ def run_quarantine(spark: SparkSession, args) -> None:
     start_quarantine(lines, args.target, args.checkpoint, columns=lines.columns, once=args.once).awaitTermination()
 
 
+def run_stalled_payments(spark: SparkSession, args) -> None:
+    """Payments without a confirmation; read them with ``streaming.stalled_payments.read_stalled``."""
+    start_stalled_payments(_live_lines(spark, args), args.target, args.checkpoint, once=args.once).awaitTermination()
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="logscope", description="Web access-log analytics on Spark.")
     sub = p.add_subparsers(dest="job", required=True)
@@ -141,7 +147,7 @@ def parser() -> argparse.ArgumentParser:
         if name != "http-codes":
             sp.add_argument("--k", type=int, default=10)
 
-    for name in ("error-windows", "live-http-codes", "live-top-ips", "quarantine"):
+    for name in ("error-windows", "live-http-codes", "live-top-ips", "quarantine", "stalled-payments"):
         sp = sub.add_parser(name)
         sp.add_argument("--input", help="folder the live lines land in (Parquet with a value column)")
         sp.add_argument("--text", action="store_true", help="landed files are plain text")
@@ -150,7 +156,7 @@ def parser() -> argparse.ArgumentParser:
         sp.add_argument("--target", help="result location (path sinks)")
         sp.add_argument("--checkpoint", required=True, help="checkpoint base folder (shared storage)")
         sp.add_argument("--once", action="store_true", help="process what is available, then stop")
-        if name != "quarantine":
+        if name not in ("quarantine", "stalled-payments"):
             sp.add_argument("--reset", action="store_true", help="empty the target and start a new checkpoint")
         if name == "error-windows":
             sp.add_argument("--window", default="10 seconds")
@@ -170,6 +176,7 @@ JOBS = {
     "live-http-codes": run_live_http_codes,
     "live-top-ips": run_live_top_ips,
     "quarantine": run_quarantine,
+    "stalled-payments": run_stalled_payments,
 }
 
 
