error_exits: move each request twice instead of three times

Symptom: error_exits shuffles about five times the size of the log it reads.
Evidence: on 2.67 million lines (0.07 GB) four exchanges wrote 355 MB. Counting requests per client, second and page moved 86 MB and merged only 2 % of them; the search for the next request then moved 148 MB, as rows near the start of a stretch of time were copied with all their columns.
Fix: requests go straight from the removal of repeated lines to the search for the next request, and a copy carries only its client and time. search_success and the list of stalled payments use the same search. A client's equal seconds are no longer merged first, so one hour of a client's requests is the largest group that a task sorts.
Effect: at 1 GB of input CPU 633 -> 578 s, shuffle 3.54 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 570 -> 436 MB; at 6 GB of input CPU 2796 -> 2473 s, shuffle 21.36 -> 14.51 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 4.19 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 600 -> 516 s, shuffle 3.54 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 570 -> 436 MB.

@@ -1,8 +1,8 @@
 """What comes of a visitor's request: an exit after an error, a page opened after a search, an order after a link.
 
 Requests are valid lines with a readable time. A line of a file that was shipped twice
-counts once. Log times are whole seconds, so requests are first counted per client and
-second; a client that sends a third of all requests shrinks to the seconds it was active.
+counts once. A client may send a third of all requests, so its requests are looked at an
+hour at a time, or counted by second first.
 """
 
 from __future__ import annotations
@@ -20,16 +20,20 @@ def with_next(rows: DataFrame, group: str = "ip", wanted: Column | None = None,
     """``rows`` with ``next``: the first later ``t`` of a ``wanted`` row of the ``group`` within the gap, or null.
 
     Time is cut into stretches that are worked on apart, so a busy group spreads over
-    many tasks. Rows near the start of a stretch are shown to the one before as well.
+    many tasks. ``wanted`` rows near the start of a stretch are shown to the one before
+    as well, which needs nothing of them but their time.
     """
     length = 2 * gap_seconds
     stretch = F.floor(F.col("t") / length)
-    seen_from = F.when(F.col("t") % length < gap_seconds, F.array(stretch, stretch - 1)).otherwise(F.array(stretch))
-    shown = rows.withColumn("__home", stretch).withColumn("__stretch", F.explode(seen_from))
+    near_start = F.col("t") % length < gap_seconds
+    seen_from = F.when(near_start if wanted is None else near_start & wanted, F.array(stretch, stretch - 1)).otherwise(F.array(stretch))
+    at_home = F.col("__stretch") == stretch
+    needed = [F.col(c) if c in (group, "t") else F.when(at_home, F.col(c)).alias(c) for c in rows.columns]
+    shown = rows.withColumn("__stretch", F.explode(seen_from)).select(*needed, "__stretch")
     later = Window.partitionBy(group, "__stretch").orderBy(F.desc("t")).rangeBetween(Window.unboundedPreceding, -1)
-    following = F.min(F.col("t") if wanted is None else F.when(wanted, F.col("t"))).over(later)
-    known = shown.withColumn("next", following).where("__stretch = __home").drop("__stretch", "__home")
-    return known.withColumn("next", F.when(F.col("next") - F.col("t") <= gap_seconds, F.col("next")))
+    following = F.min(F.col("t") if wanted is None else F.when(~at_home | wanted, F.col("t"))).over(later)
+    known = shown.withColumn("next", following).where(at_home)
+    return known.select(*rows.columns, F.when(F.col("next") - F.col("t") <= gap_seconds, F.col("next")).alias("next"))
 
 
 def _once(requests: DataFrame) -> DataFrame:
@@ -44,10 +48,13 @@ def error_exits(lines: DataFrame, codes: tuple[int, ...] = (404, 500)) -> DataFr
     """
     requests = timed_requests(lines, ("file_name", "line_no"), page=page_of(F.col("url")))
     requests = _once(requests.select("file_name", "line_no", "ip", "t", "page", F.col("code").isin(*codes).alias("error")))
-    seconds = requests.groupBy("ip", "t", "page").agg(F.count_if("error").alias("bad"), F.count_if(~F.col("error")).alias("good"))
-    left = lambda n: F.coalesce(F.sum(F.when(F.col("next").isNull(), F.col(n))), F.lit(0))
-    pages = with_next(seconds).groupBy("page").agg(
-        F.sum("bad").alias("errors"), left("bad").alias("error_exits"), F.sum("good").alias("others"), left("good").alias("other_exits")
+    # Not counted by second first: few requests share one, and all would be moved once more.
+    error, leaves = F.col("error"), F.col("next").isNull()
+    pages = with_next(requests.select("ip", "t", "page", "error")).groupBy("page").agg(
+        F.count_if(error).alias("errors"),
+        F.count_if(error & leaves).alias("error_exits"),
+        F.count_if(~error).alias("others"),
+        F.count_if(~error & leaves).alias("other_exits"),
     )
     return pages.where("errors > 0")
 

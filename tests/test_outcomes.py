@@ -30,6 +30,29 @@ def test_next_request_of_a_busy_client(spark):
     assert len(result) == 20_000 and all(r.next == after[r.t] for r in result)
 
 
+def test_next_keeps_rows_as_they_are(spark):
+    rows = [("a", 3599, "x", None), ("a", 3600, None, True), ("a", 3600, None, True), (None, 3500, "y", False), (None, 3601, "z", True),
+            ("b", 3500, "x", True), ("b", 3700, "x", False), ("b", 3800, "x", None), (None, None, "no time", True)]
+    frame = spark.createDataFrame(rows, "ip string, t long, page string, good boolean")
+    after = lambda *nexts: sorted(((*row, n) for row, n in zip(rows, nexts)), key=str)
+    assert found(outcomes.with_next(frame)) == after(3600, None, None, 3601, None, 3700, 3800, None)
+    assert found(outcomes.with_next(frame, wanted=F.col("good"))) == after(3600, None, None, 3601, None, None, None, None)
+
+
+def test_error_exits_of_odd_rows(spark):
+    # Made-up lines without a file or number, and numbers that come twice.
+    rows = [("f", 1, line("a", "10:59:59", "/x", 404)), ("f", 1, line("a", "10:59:59", "/x", 404)), (None, 1, line("a", "11:00:00", "/x")),
+            ("f", None, line("b", "10:00:00", "/x", 500)), (None, None, line("c", "10:00:00", "?", 500)), ("f", 2, None)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, value string")
+    assert found(outcomes.error_exits(lines)) == [("", 1, 1, 0, 0), ("/x", 2, 1, 1, 1)]
+
+
+def test_error_exits_move_requests_twice(spark):
+    """Once to find repeated lines and once to find the next request; then only counts move."""
+    plan = outcomes.error_exits(log(spark, [line("a", "10:00:00", "/x", 404)]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_search_success(spark):
     search = lambda who, clock, q, **more: line(who, clock, f"/recherche?page=1&{q}", **more)
     lines = log(spark, [
