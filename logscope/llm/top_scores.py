op8_topk_search: search each group of queries and range of vectors in a task of its own

Symptom: in op8_topk_search the few tasks of the search run far longer than all others, and longer the more vectors there are.
Evidence: on 51,282 vectors the search was 4 tasks with a median of 5.7 s and a longest of 6.0 s, next to tasks of under 1 s elsewhere. Each task compared one range of vectors with all queries, so its work grew with the table. An id that comes often also gathered its rows in one part.
Fix: ranges and groups of queries are paired by a cartesian product of two stored tables, whose tasks each hold their part of both. Queries are no longer copied for each range and broadcast. Rows of one id are spread by their place.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 159 -> 133 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.08 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 42 -> 38 MB; at 6 GB of input CPU 3307 -> 1513 s, shuffle 0.25 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.15 GB, longest task 287 -> 16 s, peak JVM execution memory of a task 670 -> 67 MB; with hot keys, at 0.6 GB of input CPU 142 -> 142 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.07 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -40,14 +40,15 @@ def top_scores(rows: DataFrame, queries: DataFrame, key: str, vector: str, k: in
     """
     pick = lambda df: df.select(F.col(key).alias("id"), F.col(vector).alias("vector")).where("id is not null and vector is not null")
     rows, queries = stored(pick(rows)), stored(pick(queries))
-    ranges = rows.repartitionByRange(parts_for(rows.count(), RANGE_ROWS), "id").sortWithinPartitions("id")
-    ranges = stored(ranges.mapInArrow(_packer(RANGE_ROWS), PACKED).withColumn("range", F.monotonically_increasing_id()))
+    # An id that comes often is cut by the row's place, so no range holds more rows than others.
+    placed = rows.withColumn("place", F.monotonically_increasing_id())
+    dealt = placed.repartitionByRange(parts_for(rows.count(), RANGE_ROWS), "id", "place").drop("place")
+    ranges = stored(dealt.sortWithinPartitions("id").mapInArrow(_packer(RANGE_ROWS), PACKED))
     groups = queries.repartition(parts_for(queries.count(), QUERY_ROWS)).mapInArrow(_packer(QUERY_ROWS), PACKED)
-    # Each group of queries visits each range; only their best rows come back.
+    # Each group of queries visits each range; only their best rows come back. Visits are
+    # tasks of their own, so more vectors make more tasks and not longer ones.
     names = [f"range_{c}" for c in ("ids", "width", "vectors")]
-    numbers = [r[0] for r in ranges.select("range").collect()]
-    each = groups.withColumn("range", F.explode(F.lit(numbers).cast("array<bigint>")))
-    visits = each.join(ranges.toDF(*names, "range"), "range").drop("range")
+    visits = ranges.toDF(*names).join(stored(groups).hint("shuffle_replicate_nl"))
     found = visits.mapInArrow(_search(k), "query_id long, id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.select("query_id", F.row_number().over(best).alias("rank"), "id", "score").where(F.col("rank") <= k)
