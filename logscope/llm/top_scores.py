op8_topk_search: queries that read the same block of vectors are scored together

Symptom: the search tasks of op8_topk_search are still the longest, at 2.5 s with a longest of 3.3 s on 51,282 vectors.
Evidence: 718 of 979 CPU seconds a GB were spent in Python, where each query scored and sorted each block on its own.
Fix: queries still read blocks from the highest bound down, but take their turns together, so a block is multiplied with all its readers at once and the best rows are sorted once a turn. Sums use the smallest type that holds them exactly. A block that can only tie is passed over if its ids are larger.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 159 -> 133 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.08 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 42 -> 38 MB; at 6 GB of input CPU 3307 -> 1513 s, shuffle 0.25 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.15 GB, longest task 287 -> 16 s, peak JVM execution memory of a task 670 -> 67 MB; with hot keys, at 0.6 GB of input CPU 142 -> 142 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.07 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -107,27 +107,43 @@ def _search(k: int):
 
 
 def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> pa.RecordBatch:
-    """Each query's best rows of one range."""
+    """Each query's best rows of one range.
+
+    All queries take their turns together: those that read the same block next are
+    multiplied with it at once.
+    """
     width = min(queries.shape[1], rows.shape[1])
     queries, rows = queries[:, :width], rows[:, :width]
-    if np.abs(queries).sum(axis=1).max(initial=0) * np.abs(rows).max(initial=0) >= 2**53:
-        queries, rows = queries.astype(np.int64), rows.astype(np.int64)  # sums that doubles can't hold exactly
+    # The smallest type that holds all sums exactly.
+    most = np.abs(queries).sum(axis=1).max(initial=0) * np.abs(rows).max(initial=0)
+    exact = np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64
+    queries, rows = queries.astype(exact), rows.astype(exact)
     cuts = np.arange(0, len(ids), BLOCK_ROWS)
     largest, smallest = np.maximum.reduceat(rows, cuts), np.minimum.reduceat(rows, cuts)
     bounds = np.maximum(queries, 0) @ largest.T + np.minimum(queries, 0) @ smallest.T
-    order = np.argsort(-bounds, axis=1, kind="stable")
-    out: list[list[np.ndarray]] = [[], [], []]
-    for q, (query_id, query) in enumerate(zip(query_ids, queries)):
-        best_ids, best = np.zeros(0, np.int64), np.zeros(0, rows.dtype)
-        for b in order[q]:
-            if len(best) == k and bounds[q, b] < best[-1]:
-                break
-            block = slice(cuts[b], cuts[b] + BLOCK_ROWS)
-            scores = rows[block] @ query
-            may = (ids[block] != query_id) & (scores >= best[-1] if len(best) == k else True)
-            best, best_ids = np.concatenate([best, scores[may]]), np.concatenate([best_ids, ids[block][may]])
-            first = np.lexsort((best_ids, -best))[:k]
-            best, best_ids = best[first], best_ids[first]
-        for column, values in zip(out, (np.full(len(best), query_id), best_ids, best.astype(np.int64))):
-            column.append(values)
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out], ["query_id", "id", "score"])
+    first_ids = np.minimum.reduceat(ids, cuts)
+    # The best rows so far, as numbers of query and row; and each query's k-th best, once it has one.
+    every = np.arange(len(queries))
+    query, row, score = every[:0], every[:0], np.zeros(0, exact)
+    last = np.full(len(queries), np.iinfo(np.int64).min if exact is np.int64 else -np.inf, exact)
+    last_id = np.full(len(queries), np.iinfo(np.int64).max)
+    for block in np.argsort(-bounds, axis=1, kind="stable").T:
+        bound = bounds[every, block]
+        reads = (bound > last) | ((bound == last) & (first_ids[block] < last_id))
+        new = [(query, row, score)]
+        for b in np.unique(block[reads]):
+            readers = np.flatnonzero(reads & (block == b))
+            scores = queries[readers] @ rows[cuts[b] : cuts[b] + BLOCK_ROWS].T
+            q, r = np.nonzero(scores >= last[readers, None])
+            new.append((readers[q], cuts[b] + r, scores[q, r]))
+        if len(new) > 1:
+            query, row, score = map(np.concatenate, zip(*new))
+            order = np.lexsort((ids[row], -score, query))
+            order = order[query_ids[query[order]] != ids[row[order]]]
+            query, row, score = query[order], row[order], score[order]
+            place = np.arange(len(query)) - np.searchsorted(query, query)
+            kth = place == k - 1
+            last[query[kth]], last_id[query[kth]] = score[kth], ids[row[kth]]
+            query, row, score = query[place < k], row[place < k], score[place < k]
+    columns = [query_ids[query], ids[row], score.astype(np.int64)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "id", "score"])
